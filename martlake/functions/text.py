@@ -14,9 +14,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC of each value (nulls stay null)."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)

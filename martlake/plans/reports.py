@@ -464,3 +464,42 @@ def sample_orders_by_status(spark: SparkSession, source, fraction: float = 0.01,
         (F.col("_u") < F.lit(fraction)) | (F.col("_u") == F.col("_least"))
     )
     return kept.select(*orders.columns)
+
+
+def frequent_product_sets(spark: SparkSession, source) -> DataFrame:
+    """Every set of two or more products bought together in enough orders."""
+    from ..operators import itemsets
+
+    t = as_tables(spark, source)
+    bask = itemsets.baskets(clean.items(t)).persist()
+    n = bask.count()
+    return itemsets.frequent_sets(bask, itemsets.support_threshold(n), n)
+
+
+# Default ad-hoc question over the published tables: revenue by category with
+# the item x payment fan-out undone, next to the silver item count.
+DEFAULT_GOLD_SQL = """
+SELECT s.product_category_name, count(*) AS n_items,
+       CAST(sum(CAST(s.price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM (SELECT DISTINCT order_id, order_item_id, product_category_name, price FROM {gold}.sales) s
+GROUP BY s.product_category_name
+"""
+
+
+def run_sql(spark: SparkSession, text: str, gold_db: str, silver_db: str) -> DataFrame:
+    """Run user SQL where ``{gold}`` and ``{silver}`` name the published databases."""
+    return spark.sql(text.format(gold=gold_db, silver=silver_db))
+
+
+def gold_sql(spark: SparkSession, source, text: str = DEFAULT_GOLD_SQL) -> DataFrame:
+    """Publish silver and gold from the source tables, then answer ``text`` over them."""
+    from ..session import new_work_dir, unique_name
+    from . import jobs
+
+    silver_db, gold_db = unique_name("silver"), unique_name("gold")
+    if isinstance(source, str) and not source.startswith("db:"):
+        jobs.register_folder(spark, source, silver_db)
+    else:
+        silver_db = source[3:]
+    jobs.silver_to_gold(spark, silver_db, new_work_dir(spark, "gold"), gold_db=gold_db)
+    return run_sql(spark, text, gold_db, silver_db)
