@@ -1,4 +1,4 @@
-"""The lake's batch jobs: bronze to silver, silver to gold, and the catalog glue between them.
+"""The lake's batch jobs: bronze to silver, silver to gold, and the catalog registration between them.
 
 ``bronze_to_silver`` copies each bronze table to a silver Snappy Parquet table
 unchanged (every row, column and type), replacing earlier output so a re-run
