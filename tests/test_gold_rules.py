@@ -1,4 +1,7 @@
-"""Hand-sized cases of the gold join rules, built in memory."""
+"""Hand-sized cases of the gold join rules, built in memory.
+
+All ids, cities and amounts below are made up for the tests.
+"""
 
 import datetime as dt
 

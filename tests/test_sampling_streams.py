@@ -1,4 +1,4 @@
-"""Stratified sampling bounds and streaming restarts on small made-up inputs."""
+"""Stratified sampling bounds and streaming restarts on small inputs (orders and items made up for the tests)."""
 
 import datetime as dt
 import math
