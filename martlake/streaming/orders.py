@@ -11,7 +11,7 @@ replaces its own output.
   landed_at); improved versions are upserted into the current-orders log,
   whose latest row per order is the current-orders table
 * ``daily_orders`` – distinct orders per purchase day; repeats and versions
-  are removed by watermarked de-duplication (rows may land 120 days late)
+  are removed by de-duplication on (order, day), exact however late a row lands
 * ``dedupe_items`` – drops re-exported item rows before they reach silver
 * ``order_balances`` – amount due and paid per order from two streams
 * ``late_delivery_alerts`` – one alert per order, from its first late
@@ -33,10 +33,6 @@ from ..functions import time as T
 from ..functions.money import CENTS
 from ..sources.parquet import write_parquet
 
-# How late a row may land after its purchase and still be counted.
-LATE_LANDING = "120 days"
-
-
 def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
@@ -84,18 +80,26 @@ def current_orders(spark: SparkSession, log_path: str, columns: list[str]) -> Da
 
 def daily_orders(
     spark: SparkSession, source: str, schema: StructType, checkpoint: str, out_path: str,
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, late_landing: str | None = None,
 ) -> StreamingQuery:
-    """Distinct orders per purchase day, rewritten whole after every batch (one row per day)."""
-    orders = (
-        _source(spark, source, schema, max_files)
-        .withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-        .withWatermark("_event_time", LATE_LANDING)
-        .dropDuplicates(["order_id", "_event_time"])
-    )
-    per_day = orders.groupBy(T.day_of("order_purchase_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_orders")
-    )
+    """Distinct orders per purchase day, rewritten whole after every batch (one row per day).
+
+    Versions and repeats are removed by de-duplicating (order_id, day).  By
+    default the de-duplication state keeps every key, which is exact however
+    late a version lands; ``late_landing`` (e.g. ``"180 days"``) bounds the
+    state with a watermark on purchase time, counting every row that lands
+    within that delay of its purchase.
+    """
+    orders = _source(spark, source, schema, max_files).withColumn("day", T.day_of("order_purchase_timestamp"))
+    if late_landing:
+        orders = (
+            orders.withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
+            .withWatermark("_event_time", late_landing)
+            .dropDuplicates(["order_id", "day", "_event_time"])
+        )
+    else:
+        orders = orders.dropDuplicates(["order_id", "day"])
+    per_day = orders.groupBy("day").agg(F.count(F.lit(1)).alias("n_orders"))
     writer = per_day.writeStream.outputMode("complete").foreachBatch(_batch_log(out_path))
     return _run(writer, checkpoint, available_now)
 
