@@ -9,7 +9,7 @@ real tables in the shared work folder of the session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import money_sum
@@ -90,12 +90,15 @@ def revenue_by_category(spark: SparkSession, source) -> DataFrame:
 
 
 def payments_by_type(spark: SparkSession, source) -> DataFrame:
-    """Payments counted once per order: gold rows of each order's least item id."""
+    """Payments counted once per order: gold rows of each order's least item id.
+
+    The least item id per order is a map-side combined aggregate joined back
+    on (order_id, order_item_id), so an order with very many rows is split by
+    adaptive skew handling instead of landing whole in one window task.
+    """
     gold = _gold(spark, source)
-    first = F.min("order_item_id").over(Window.partitionBy("order_id"))
-    kept = gold.withColumn("_first_item", first).where(
-        (F.col("order_item_id") == F.col("_first_item")) & F.col("payment_type").isNotNull()
-    )
+    firsts = gold.groupBy("order_id").agg(F.min("order_item_id").alias("order_item_id"))
+    kept = gold.join(firsts, ["order_id", "order_item_id"], "inner").where(F.col("payment_type").isNotNull())
     return kept.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("n_payments"), money_sum("payment_value").alias("paid")
     )
