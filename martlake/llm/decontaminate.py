@@ -12,17 +12,19 @@ a few hash steps and no string.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.tables import ascii_lower, keep_rows, read
+from martlake.llm.tables import ascii_lower, cut, keep_rows, read
 
 WINDOW = 13
 #: Everything that is no word character: ASCII other than digits and letters.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A document is contaminated if at least one in so many of its words is hit.
 CONTAMINATED_ONE_IN = 20
-#: Benchmark windows that are broadcast at most (about 200 bytes each); more are joined by a shuffle.
+#: Benchmark windows that are broadcast at once (about 200 bytes each); more take several scans of the documents.
 BROADCAST_WINDOWS = 500_000
 
 
@@ -78,22 +80,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words but is not among the items.  An empty benchmark hits nothing; an
     empty ``docs`` gives an empty result.  Other columns are not read.
     """
-    grams = benchmark_windows(benchmark)
+    grams = cut(benchmark_windows(benchmark))
     sizes = grams.groupBy("length").count().collect()  # WINDOW rows at most
     lengths = sorted(r["length"] for r in sizes) or [WINDOW]
-    grams = _hashed_grams(grams, lengths)
-    if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS:
-        grams = F.broadcast(grams)
+    grams = cut(_hashed_grams(grams, lengths))
+    scans = -(-sum(r["count"] for r in sizes) // BROADCAST_WINDOWS) or 1
     row = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("w"))
     row = with_window_hashes(row, lengths)
-    found = None
-    for n in lengths:
-        one = row.select("row", "doc_id", "w", F.lit(n).alias("length"), F.posexplode_outer(f"hashes_{n}").alias("at", "hash"))
-        found = one if found is None else found.union(one)
     # compared after the look-up, so that only rows with a known hash build their words
     equal = F.col("gram").isNotNull() & (F.array_join(F.slice("w", F.col("at") + 1, F.col("length")), " ") == F.col("gram"))
-    hits = found.join(grams, F.col("hash") == F.col("gram_hash"), "left").withColumn("hit", equal).where("hit or coalesce(at, 0) = 0")
-    hits = hits.select("row", "doc_id", F.size("w").alias("n_words"), "at", "length", F.when(F.col("hit"), F.col("items")).alias("items"), "hit")
+    hits = None
+    for n, scan in product(lengths, range(scans)):
+        each = row.select("row", "doc_id", "w", F.lit(n).alias("length"), F.posexplode_outer(f"hashes_{n}").alias("at", "hash"))
+        some = F.broadcast(grams.where(F.pmod("gram_hash", F.lit(scans)) == scan))
+        one = each.join(some, F.col("hash") == F.col("gram_hash"), "left").withColumn("hit", equal).where("hit or coalesce(at, 0) = 0")
+        one = one.select("row", "doc_id", F.size("w").alias("n_words"), "at", "length", F.when(F.col("hit"), F.col("items")).alias("items"), "hit")
+        hits = one if hits is None else hits.union(one)
     per_doc = hits.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),

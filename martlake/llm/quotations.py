@@ -77,6 +77,6 @@ def conversations(messages: DataFrame) -> DataFrame:
     replies = cut(answered(parse(messages.where("message_id is not null"))))
     placed = _roots(replies).join(replies, "message_id").select(F.col("message_id").alias("reply"), "root", "depth", "parent")
     own = F.filter(_lines(F.col("text")), lambda x: x["level"] == 0)
-    text = F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"))
+    text = F.regexp_replace(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), r"^\s+|\s+$", "")
     return messages.join(placed, F.col("message_id") == F.col("reply"), "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "parent", "role", text.alias("text"))
