@@ -29,8 +29,7 @@ def order_features(t: Tables) -> DataFrame:
         F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"),
         F.count_distinct("seller_id").alias("n_sellers"),
         F.count_distinct("product_id").alias("n_products"),
-        F.min("category").alias("category"),
-        F.max("shipping_limit_date").alias("last_ship_limit"),
+        F.array_sort(F.collect_set("category")).alias("categories"),
     )
     cust = t.customers.select("customer_id", "customer_state", "customer_zip_code_prefix", "customer_unique_id")
     orders = clean.orders(t).join(per_order, "order_id", "left").join(cust, "customer_id", "left")
@@ -38,11 +37,10 @@ def order_features(t: Tables) -> DataFrame:
     return orders.select(
         "*",
         T.fractional_days(purchase, "order_estimated_delivery_date").alias("promised_days"),
-        T.fractional_days(purchase, "last_ship_limit").alias("ship_limit_days"),
         F.month(purchase).cast("double").alias("purchase_month_of_year"),
         F.dayofweek(purchase).cast("double").alias("purchase_weekday"),
         F.hour(purchase).cast("double").alias("purchase_hour"),
-        F.coalesce(F.substring("customer_zip_code_prefix", 1, 1), F.lit("?")).alias("zip_region"),
+        F.coalesce(F.expr("try_cast(customer_zip_code_prefix as double)"), F.lit(-1.0)).alias("zip_number"),
         F.coalesce("customer_state", F.lit("?")).alias("state"),
-        F.coalesce("category", F.lit("?")).alias("main_category"),
+        F.coalesce(F.nullif(F.array_join("categories", "+"), F.lit("")), F.lit("?")).alias("order_categories"),
     )

@@ -143,11 +143,11 @@ def sized_repartition(spark: SparkSession, source, target_bytes: int = 1024 * 10
     """Write gold in the estimated number of files (1 MiB target) and report files and rows read back."""
     gold = _gold(spark, source)
     path = new_work_dir(spark, "sized-gold")
-    jobs.write_sized(gold, path, target_bytes=target_bytes)
+    n_files = jobs.write_sized(gold, path, target_bytes=target_bytes)
     back = read_parquet(spark, path).select(F.input_file_name().alias("_file"))
     per_file = back.groupBy("_file").agg(F.count(F.lit(1)).alias("rows"))
     return per_file.agg(
-        F.count(F.lit(1)).alias("n_files"),
+        F.lit(n_files).cast("bigint").alias("n_files"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.min("rows").cast("bigint").alias("min_file_rows"),
         F.max("rows").cast("bigint").alias("max_file_rows"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import layout
 from ..operators.sales import build_sales
 from ..sources import catalog
+from ..sources.paths import delete_own
 from ..sources.parquet import read_parquet, table_path, write_parquet
 from ..sources.tables import PHYSICAL_NAMES, SOURCE_TABLES, Tables, from_database, parquet_path
 
@@ -74,14 +75,6 @@ def bronze_to_silver(
     return out
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created (staging output) through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def write_sized(
     df: DataFrame,
     path: str,
@@ -106,7 +99,7 @@ def write_sized(
     n = layout.file_count(stats.get("total_width"), target_bytes)
     staged = read_parquet(spark, staging)
     write_parquet(layout.sized_repartition(staged, n), path)
-    _delete_path(spark, staging)
+    delete_own(spark, staging)
     return n
 
 

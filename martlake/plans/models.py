@@ -43,12 +43,12 @@ _NUMERIC = [
     "n_sellers",
     "n_products",
     "promised_days",
-    "ship_limit_days",
+    "zip_number",
     "purchase_month_of_year",
     "purchase_weekday",
     "purchase_hour",
 ]
-_CATEGORICAL = ["state", "zip_region", "main_category"]
+_CATEGORICAL = ["state", "order_categories"]
 
 
 def _classifier_pipeline(label: str, numeric: list[str], categorical: list[str]) -> Pipeline:
@@ -221,6 +221,7 @@ def payment_anomaly_scores(spark: SparkSession, source) -> DataFrame:
         for n in names
     ]
     score = F.sqrt(sum(F.pow(F.coalesce(c, F.lit(0.0)), 2) for c in z) / F.lit(float(len(names))))
-    return feats.join(stats, "payment_type", "left").select(
+    # one row per payment type, of which the order system has five
+    return feats.join(F.broadcast(stats), "payment_type", "left").select(
         "order_id", "payment_sequential", "payment_type", "payment_value", score.alias("anomaly_score")
     )

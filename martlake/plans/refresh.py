@@ -1,7 +1,7 @@
 """Keeping the catalog in step with a layer's folders, and the whole raw-to-gold flow.
 
 ``crawl_layer`` registers each table folder of a layer as a catalog table
-whose schema is inferred from the files on every crawl.  A repeat crawl
+whose schema is taken from the files on every crawl.  A repeat crawl
 compares each folder's file fingerprint (file count, bytes and an
 order-independent hash of path, size and modification time, computed by a
 distributed listing that never reads file contents) with the one stored on the
@@ -15,11 +15,16 @@ and stops the flow.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_root
 from ..sources import catalog
 from ..sources import csv_files as C
+from ..sources.parquet import read_parquet, write_parquet
+from ..sources.paths import delete_own, folders
 from . import ingest, jobs
 
 FINGERPRINT_PROPERTY = "martlake.fingerprint"
@@ -33,7 +38,7 @@ def folder_fingerprints(spark: SparkSession, layer_root: str) -> dict[str, str]:
         listing = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv")
+            .option("pathGlobFilter", "*.{csv,parquet}")
             .load(root)
             .select("path", "length", "modificationTime")
         )
@@ -58,23 +63,29 @@ def _stored_fingerprint(spark: SparkSession, database: str, table: str) -> tuple
     return props.get(FINGERPRINT_PROPERTY), props.get(ROOT_PROPERTY)
 
 
-def _register_csv_table(spark: SparkSession, database: str, table: str, path: str, types: DataFrame, fingerprint: str, root: str):
-    columns = types.where(F.col("table_name") == table).select("column_name", "data_type").collect()
-    ddl = ", ".join(f"{catalog.quote(r['column_name'])} {r['data_type']}" for r in columns) or "`value` string"
+def _mark(spark: SparkSession, database: str, table: str, fingerprint: str, root: str) -> None:
     full = f"{catalog.quote(database)}.{catalog.quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    location = path.replace("'", "\\'")
-    options = "OPTIONS (header 'true', multiLine 'true', escape '\"', recursiveFileLookup 'true')"
-    props = f"TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{fingerprint}', '{ROOT_PROPERTY}' = '{root}')"
-    spark.sql(f"CREATE TABLE {full} ({ddl}) USING csv {options} LOCATION '{location}' {props}")
+    spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{fingerprint}', '{ROOT_PROPERTY}' = '{root}')")
+
 
+def _register_parquet(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Register a Parquet folder with the columns of all its files and its partition folders, if it has any."""
+    schema = read_parquet(spark, path, merge_schema=True).schema
+    parts = [c for c in schema.names if any(f.startswith(f"{c}=") for f in folders(spark, path))]
+    catalog.register_table(spark, database, table, path, partition_columns=parts, schema=schema)
 
-def crawl_layer(spark: SparkSession, layer_root: str, database: str) -> DataFrame:
+
+def crawl_layer(spark: SparkSession, layer_root: str, database: str, store: str | None = None) -> DataFrame:
     """Create, update or drop catalog tables to match the layer's folders.
 
+    A folder of Parquet files is registered where it is.  CSV folders are parsed
+    once after every change, and their well-formed records are registered as
+    Parquet below ``store`` (a new folder in the shared one by default), with
+    every column bound by its name in each file's header.
+
     Returns one row per table seen now or before: table_name, action
-    (created, updated, unchanged, dropped) and n_rows (well-formed records the
-    table reads after the crawl; 0 when dropped).
+    (created, updated, unchanged, dropped) and n_rows (rows the table reads
+    after the crawl; 0 when dropped).
     """
     root = layer_root.rstrip("/")
     catalog.ensure_database(spark, database)
@@ -84,45 +95,39 @@ def crawl_layer(spark: SparkSession, layer_root: str, database: str) -> DataFram
         fp, owner = _stored_fingerprint(spark, database, table)
         if owner == root:
             before[table] = fp
-    actions = {}
-    changed = [t for t in now if before.get(t) != now[t]]
-    types = ingest.infer_types(ingest.records(spark, root, changed)) if changed else None
-    for table, fp in now.items():
-        if table not in before:
-            actions[table] = "created"
-        elif before[table] != fp:
-            actions[table] = "updated"
-        else:
-            actions[table] = "unchanged"
-        if actions[table] != "unchanged":
-            _register_csv_table(spark, database, table, f"{root}/{table}", types, fp, root)
-    for table in before:
-        if table not in now:
-            catalog.drop_table(spark, database, table)
-            actions[table] = "dropped"
-    summary = spark.createDataFrame(sorted(actions.items()), "table_name string, action string")
-    if now:
-        counts = (
-            C.well_formed(ingest.records(spark, root, list(now)))
-            .groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        summary = summary.join(counts, "table_name", "left")
-    else:
-        summary = summary.withColumn("n_rows", F.lit(None).cast("bigint"))
-    return summary.select("table_name", "action", F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"))
-
-
-def bronze_location(spark: SparkSession, database: str, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote(database)}.{catalog.quote(table)}").collect()
-    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+    actions = {t: "created" if t not in before else "unchanged" if before[t] == fp else "updated" for t, fp in now.items()}
+    changed = [t for t in now if actions[t] != "unchanged"]
+    as_parquet = {t for t in changed if _holds_parquet(spark, f"{root}/{t}")}
+    from_csv = [t for t in changed if t not in as_parquet]
+    for table in as_parquet:
+        _register_parquet(spark, database, table, f"{root}/{table}")
+    if from_csv:
+        store = f"{store or shared_root(spark)}/crawl-{uuid.uuid4().hex[:12]}"
+        write_parquet(ingest.records(spark, root, from_csv), f"{store}/_records")
+        parsed = read_parquet(spark, f"{store}/_records")
+        for table in from_csv:
+            recs = parsed.where(F.col("table_name") == table)
+            write_parquet(C.bind_columns(recs, ingest.table_columns(recs, table)), f"{store}/{table}")
+            catalog.register_table(spark, database, table, f"{store}/{table}")
+        delete_own(spark, f"{store}/_records")
+    for table in changed:
+        _mark(spark, database, table, now[table], root)
+    for table in before.keys() - now.keys():
+        catalog.drop_table(spark, database, table)
+        actions[table] = "dropped"
+    rows = [(t, a, catalog.read_table(spark, database, t).count() if t in now else 0) for t, a in sorted(actions.items())]
+    return spark.createDataFrame(rows, "table_name string, action string, n_rows bigint")
+
+
+def _holds_parquet(spark: SparkSession, folder: str) -> bool:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(folder)
+    return not files.select("path").isEmpty()
 
 
 def full_refresh(
     spark: SparkSession, bronze_root: str, work_root: str, bronze_db: str, silver_db: str, gold_db: str
 ) -> DataFrame:
     """Raw CSV folders to a registered gold ``sales`` table in one application."""
-    crawl_layer(spark, bronze_root, bronze_db).collect()
-    tables = [t for t in catalog.list_tables(spark, bronze_db) if t in ingest.SILVER_SCHEMAS]
-    ingest.bronze_to_silver_files(spark, bronze_root, f"{work_root}/silver", silver_db, tables)
+    crawl_layer(spark, bronze_root, bronze_db, work_root)
+    jobs.bronze_to_silver(spark, bronze_db, f"{work_root}/silver", silver_db)
     return jobs.silver_to_gold(spark, silver_db, f"{work_root}/gold", gold_db=gold_db)

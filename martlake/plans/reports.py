@@ -460,7 +460,8 @@ def sample_orders_by_status(spark: SparkSession, source, fraction: float = 0.01,
     draw = (F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))).alias("_u")
     scored = orders.select("*", draw)
     least = scored.groupBy("order_status").agg(F.min("_u").alias("_least"))
-    kept = scored.join(least, "order_status", "left").where(
+    # one row per status, of which the order system has eight
+    kept = scored.join(F.broadcast(least), "order_status", "left").where(
         (F.col("_u") < F.lit(fraction)) | (F.col("_u") == F.col("_least"))
     )
     return kept.select(*orders.columns)
@@ -488,7 +489,7 @@ GROUP BY s.product_category_name
 
 def run_sql(spark: SparkSession, text: str, gold_db: str, silver_db: str) -> DataFrame:
     """Run user SQL where ``{gold}`` and ``{silver}`` name the published databases."""
-    return spark.sql(text.format(gold=gold_db, silver=silver_db))
+    return spark.sql(text.replace("{gold}", gold_db).replace("{silver}", silver_db))
 
 
 def gold_sql(spark: SparkSession, source, text: str = DEFAULT_GOLD_SQL) -> DataFrame:
