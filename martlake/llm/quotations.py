@@ -51,15 +51,19 @@ def answered(lines: DataFrame) -> DataFrame:
 
 
 def _roots(replies: DataFrame) -> DataFrame:
-    """Follow answers up: the first message and the depth of each, by doubling the steps."""
-    at = cut(replies.select("message_id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        up = at.select(F.col("message_id").alias("via"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        joined = cut(at.join(up, F.col("root") == F.col("via"), "left").select(
+    """Follow answers up: the first message and the depth of each, by doubling the steps.
+
+    A message that has reached its first one leaves the search.
+    """
+    moving = cut(replies.select("message_id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
+    done = moving.limit(0)
+    while not moving.isEmpty():
+        up = done.union(moving).select(F.col("message_id").alias("via"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        stepped = cut(moving.join(up, F.col("root") == F.col("via"), "left").select(
             "message_id", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        at = joined.drop("moved")
-        if joined.where("moved").isEmpty():
-            return at
+        done = done.union(stepped.where("not moved").drop("moved"))
+        moving = stepped.where("moved").drop("moved")
+    return done
 
 
 def conversations(messages: DataFrame) -> DataFrame:
