@@ -33,6 +33,11 @@ from ..functions import time as T
 from ..functions.money import CENTS
 from ..sources.parquet import write_parquet
 
+# State keeps a row per order for good, so it lives on disk and not in the executors' heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
@@ -43,7 +48,13 @@ def _source(spark: SparkSession, folder: str, schema: StructType, max_files: int
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def _batch_log(path: str):
