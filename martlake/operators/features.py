@@ -22,7 +22,7 @@ def order_features(t: Tables) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min("product_category_name").alias("category"))
     )
-    items = clean.items(t).join(cats, "product_id", "left")
+    items = clean.items(t, "product_id", "seller_id", "price", "freight_value").join(cats, "product_id", "left")
     per_order = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("goods"),

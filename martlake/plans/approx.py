@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_customers_by_month(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
-    orders = clean.purchases_with_person(t)
+    orders = clean.purchases_with_person(t, "order_purchase_timestamp")
     return orders.groupBy(T.month_start("order_purchase_timestamp").alias("month")).agg(
         F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("approx_people")
     )
@@ -32,7 +32,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source) -> DataFrame
 
 def approx_delivery_days_quantiles(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
-    delivered = clean.orders(t).where(
+    delivered = clean.orders(t, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date").where(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     )
     days = T.fractional_days("order_purchase_timestamp", "order_delivered_customer_date").alias("days")
@@ -52,7 +52,7 @@ def approx_delivery_days_quantiles(spark: SparkSession, source) -> DataFrame:
 def approx_top_products(spark: SparkSession, source, k: int = 20) -> DataFrame:
     t = as_tables(spark, source)
     counts = (
-        clean.items(t)
+        clean.items(t, "product_id")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("approx_items"))

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import money_sum
+from ..functions.money import CENTS, cents, money_sum
+from ..functions.text import canonical_text
 from ..functions.width import row_width as width_of
-from ..operators import layout
+from ..operators import clean, layout
 from ..operators import sales as S
 from ..session import new_work_dir, unique_name
 from ..sources import catalog
 from ..sources.parquet import read_parquet, table_path, write_parquet
 from ..sources.tables import Tables, as_tables
 from . import jobs
+from .quality import canonical_products
 
 
 def _gold(spark: SparkSession, source) -> DataFrame:
@@ -154,6 +156,44 @@ def sized_repartition(spark: SparkSession, source, target_bytes: int = 1024 * 10
     )
 
 
+def clean_sales_rows(t: Tables) -> DataFrame:
+    """One row per sold item, with its part of what was paid for the order.
+
+    Gold pairs every item with every payment of its order, so money there can't
+    be summed as it is.  Here the order's payments are divided over its items by
+    price plus freight (evenly if those are all 0), so goods, freight and
+    ``paid`` add up.
+    """
+    nothing = F.lit(0).cast(CENTS)
+    value = F.coalesce(cents("price"), nothing) + F.coalesce(cents("freight_value"), nothing)
+    items = clean.items(t, "product_id", "shipping_limit_date", "price", "freight_value").withColumn("value", value)
+    per_order = items.groupBy("order_id").agg(F.sum("value").alias("order_value"), F.count(F.lit(1)).alias("order_items"))
+    payments = clean.payments(t, "payment_value").groupBy("order_id").agg(F.sum(cents("payment_value")).alias("order_paid"))
+    people = t.customers.select("customer_id", "customer_unique_id", canonical_text("customer_city").alias("customer_city"))
+    orders = clean.orders(t).drop("landed_at").join(people, "customer_id", "left")
+    part = F.when(F.col("order_value") == 0, 1 / F.col("order_items")).otherwise(
+        F.col("value").cast("double") / F.col("order_value").cast("double")
+    )
+    return (
+        items.join(per_order, "order_id")
+        .join(payments, "order_id", "left")
+        .join(orders, "order_id", "left")
+        .join(canonical_products(t.products), "product_id", "left")
+        .withColumn("paid", F.coalesce(F.col("order_paid").cast("double"), F.lit(0.0)) * part)
+        .select(*[c for c in S.SALES_COLUMNS if c not in ("payment_type", "payment_value")], "paid")
+    )
+
+
+def clean_sales(spark: SparkSession, source) -> DataFrame:
+    """Publish gold ``sales`` and, beside it, ``clean_sales``; returns the latter read back."""
+    db, t = _registered_source(spark, source)
+    root, gold_db = new_work_dir(spark, "gold"), unique_name("gold")
+    jobs.silver_to_gold(spark, db, root, gold_db=gold_db)
+    path = write_parquet(clean_sales_rows(t), table_path(root, "clean_sales"))
+    catalog.register_table(spark, gold_db, "clean_sales", path)
+    return catalog.read_table(spark, gold_db, "clean_sales")
+
+
 def gold_fanout_check(spark: SparkSession, source) -> DataFrame:
     """Per order of the items: gold rows predicted by the join rules against gold rows built.
 
@@ -223,10 +263,3 @@ def read_month(spark: SparkSession, path: str, month: str, schema=None) -> DataF
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path).where(F.col("purchase_month") == month)
-
-
-def publish_gold_files(spark: SparkSession, source, root: str) -> str:
-    """Write gold sized at 128 MiB under ``<root>/sales`` (for callers with their own folder)."""
-    path = table_path(root, "sales")
-    jobs.write_sized(_gold(spark, source), path)
-    return path

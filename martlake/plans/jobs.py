@@ -103,6 +103,21 @@ def write_sized(
     return n
 
 
+def compact_table(
+    spark: SparkSession, database: str, table: str, path: str, target_bytes: int = layout.TARGET_FILE_BYTES
+) -> int:
+    """Rewrite a table's rows as evenly sized files in the new folder ``path``; returns their number.
+
+    The catalog entry moves to the new files once they are complete, so readers
+    never see a half-written table.  The old files stay where they are.
+    """
+    rows = catalog.read_table(spark, database, table)
+    n = layout.file_count(layout.width_stats(rows).first()["total_width"], target_bytes)
+    write_sized(rows, path, n_files=n)
+    catalog.register_table(spark, database, table, path)
+    return n
+
+
 def silver_to_gold(
     spark: SparkSession,
     source_db: str,

@@ -94,7 +94,7 @@ def purchases_with_repeat_label(spark: SparkSession, source) -> DataFrame:
     """Each purchase of a known person with features and whether they buy again within 90 days."""
     t = as_tables(spark, source)
     feats = order_features(t).where(F.col("customer_unique_id").isNotNull())
-    paid = clean.payments(t).groupBy("order_id").agg(
+    paid = clean.payments(t, "payment_value", "payment_installments").groupBy("order_id").agg(
         F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("paid"),
         F.max("payment_installments").cast("double").alias("max_installments"),
         F.count(F.lit(1)).cast("double").alias("n_payments"),
@@ -192,8 +192,8 @@ def payment_anomaly_scores(spark: SparkSession, source) -> DataFrame:
     aggregation), and the score is the root mean square of the z-scores.
     """
     t = as_tables(spark, source)
-    pays = clean.payments(t)
-    due = clean.items(t).groupBy("order_id").agg(
+    pays = clean.payments(t, "payment_type", "payment_value", "payment_installments")
+    due = clean.items(t, "price", "freight_value").groupBy("order_id").agg(
         (F.coalesce(F.sum("price"), F.lit(0.0)) + F.coalesce(F.sum("freight_value"), F.lit(0.0))).alias("due")
     )
     per_order = pays.groupBy("order_id").agg(

@@ -119,6 +119,20 @@ def crawl_layer(spark: SparkSession, layer_root: str, database: str, store: str
     return spark.createDataFrame(rows, "table_name string, action string, n_rows bigint")
 
 
+def column_nulls(spark: SparkSession, database: str) -> DataFrame:
+    """Type, rows and nulls of every column of every table in ``database``."""
+    out = spark.createDataFrame([], "table_name string, column_name string, data_type string, n_rows bigint, n_null bigint")
+    for table in catalog.list_tables(spark, database):
+        rows = catalog.read_table(spark, database, table)
+        counts = rows.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(c)).alias(f"held_{i}") for i, c in enumerate(rows.columns)])
+        each = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "n_rows", (F.col("n_rows") - F.col(f"held_{i}")).alias("n_null"))
+            for i, f in enumerate(rows.schema.fields)
+        ]
+        out = out.unionByName(counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*each))))
+    return out
+
+
 def _holds_parquet(spark: SparkSession, folder: str) -> bool:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(folder)
     return not files.select("path").isEmpty()

@@ -26,6 +26,8 @@ from ..sources.tables import as_tables
 
 # Reference instant for recency: the first moment after the data ends.
 RECENCY_REFERENCE = "2024-01-01 00:00:00"
+# Slices of revenue that sellers are ranked in, for each factor of e.
+REVENUE_SLICES_PER_E = 50
 
 
 def _exact_quantile_from_counts(counts: DataFrame, group: str, value: str, n: str, q_percent: int) -> DataFrame:
@@ -47,7 +49,7 @@ def _exact_quantile_from_counts(counts: DataFrame, group: str, value: str, n: st
 def repeat_customers(spark: SparkSession, source) -> DataFrame:
     """People with at least two orders, with their first and last purchase."""
     t = as_tables(spark, source)
-    orders = clean.purchases_with_person(t)
+    orders = clean.purchases_with_person(t, "order_purchase_timestamp")
     return (
         orders.groupBy("customer_unique_id")
         .agg(
@@ -61,13 +63,13 @@ def repeat_customers(spark: SparkSession, source) -> DataFrame:
 
 def _paid_per_order(t) -> DataFrame:
     """Exact paid amount (decimal) per order over the distinct payments."""
-    return clean.payments(t).groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
+    return clean.payments(t, "payment_value").groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
 
 
 def customer_rfm(spark: SparkSession, source) -> DataFrame:
     """Recency (days to the reference instant), frequency and monetary value over delivered orders."""
     t = as_tables(spark, source)
-    delivered = clean.purchases_with_person(t).where(F.col("order_status") == "delivered")
+    delivered = clean.purchases_with_person(t, "order_status", "order_purchase_timestamp").where(F.col("order_status") == "delivered")
     with_paid = delivered.join(_paid_per_order(t), "order_id", "left")
     ref = F.lit(RECENCY_REFERENCE).cast("timestamp_ntz")
     return with_paid.groupBy("customer_unique_id").agg(
@@ -81,7 +83,7 @@ def monthly_cohort_retention(spark: SparkSession, source) -> DataFrame:
     """Distinct people of each first-purchase-month cohort buying again in each later month."""
     t = as_tables(spark, source)
     person_month = (
-        clean.purchases_with_person(t)
+        clean.purchases_with_person(t, "order_purchase_timestamp")
         .select("customer_unique_id", T.month_start("order_purchase_timestamp").alias("month"))
         .distinct()
     )
@@ -100,7 +102,7 @@ def _order_categories(t) -> DataFrame:
         "product_id", "product_category_name"
     ).distinct()
     return (
-        clean.items(t)
+        clean.items(t, "product_id")
         .select("order_id", "product_id")
         .join(cats, "product_id", "inner")
         .select("order_id", "product_category_name")
@@ -135,23 +137,24 @@ def category_co_purchase(spark: SparkSession, source) -> DataFrame:
 
 def installments_by_payment_type(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
-    return clean.payments(t).groupBy("payment_type").agg(
+    columns = ("payment_type", "payment_value", "payment_installments")
+    return clean.payments(t, *columns).groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("n_payments"),
         money_sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("avg_installments"),
     )
 
 
-def _items_with_order(t) -> DataFrame:
+def _items_with_order(t, *item_columns: str, order_columns: tuple[str, ...] = ("order_purchase_timestamp",)) -> DataFrame:
     """Distinct items joined to their current order (items without an order are dropped)."""
-    orders = clean.orders(t)
-    return clean.items(t).join(orders.drop("landed_at"), "order_id", "inner")
+    orders = clean.orders(t, *order_columns).drop("landed_at")
+    return clean.items(t, *item_columns).join(orders, "order_id", "inner")
 
 
 def daily_revenue_running_total(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     daily = (
-        _items_with_order(t)
+        _items_with_order(t, "price")
         .groupBy(T.day_of("order_purchase_timestamp").alias("day"))
         .agg(F.sum(cents("price")).alias("revenue"))
     )
@@ -168,7 +171,7 @@ def approval_lag_percentiles(spark: SparkSession, source) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of approval lag (whole seconds) per month."""
     t = as_tables(spark, source)
     lags = (
-        clean.orders(t)
+        clean.orders(t, "order_purchase_timestamp", "order_approved_at")
         .where(F.col("order_approved_at").isNotNull())
         .select(
             T.month_start("order_purchase_timestamp").alias("month"),
@@ -188,26 +191,79 @@ def seller_revenue_pareto(spark: SparkSession, source) -> DataFrame:
     """Sellers ranked by revenue with the cumulative share of all revenue."""
     t = as_tables(spark, source)
     per_seller = (
-        clean.items(t)
+        clean.items(t, "seller_id", "price")
         .where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
         .agg(F.sum(cents("price")).alias("revenue"))
     )
-    order = [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()]
-    w = Window.orderBy(*order)
-    ranked = per_seller.select(
-        "seller_id",
-        F.row_number().over(w).cast("bigint").alias("rank"),
-        "revenue",
-        F.sum(F.coalesce("revenue", F.lit(0).cast(CENTS))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("revenue").over(Window.partitionBy()).alias("_total"),
+    # Sellers are ranked within slices of similar revenue; each slice starts from the totals of those above it.
+    height = F.floor(F.log1p(F.greatest(F.col("revenue"), F.lit(0)).cast("double")) * REVENUE_SLICES_PER_E)
+    sliced = per_seller.withColumn("slice", F.when(F.col("revenue").isNull(), -1).otherwise(height))
+    zero = F.lit(0).cast(CENTS)
+    above = Window.orderBy(F.col("slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        sliced.groupBy("slice")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("revenue"), zero).alias("sum"))
+        .select(
+            "slice",
+            F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
+            F.coalesce(F.sum("sum").over(above), zero).alias("sum_above"),
+            F.sum("sum").over(Window.partitionBy()).alias("total"),
+        )
     )
-    return ranked.select(
+    w = Window.partitionBy("slice").orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc())
+    so_far = F.sum(F.coalesce("revenue", zero)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = sliced.withColumns({"place": F.row_number().over(w), "so_far": so_far})
+    # a few hundred slices, however many sellers there are
+    return ranked.join(F.broadcast(slices), "slice").select(
         "seller_id",
-        "rank",
+        (F.col("place") + F.col("n_above")).cast("bigint").alias("rank"),
         F.col("revenue").cast("double").alias("revenue"),
-        (F.col("_cum").cast("double") / F.col("_total").cast("double")).alias("cumulative_share"),
+        F.when(F.col("total") != 0, (F.col("so_far") + F.col("sum_above")).cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+    )
+
+
+def _with_share(sums: DataFrame, whole: str, amount: str) -> DataFrame:
+    """Turn the exact ``amount`` into a double and add ``<amount>_share``: its part of the sum over ``whole``.
+
+    The share is null where that sum is 0.
+    """
+    total = F.sum(amount).over(Window.partitionBy(whole))
+    share = F.when(total != 0, F.col(amount).cast("double") / total.cast("double"))
+    return sums.withColumn(f"{amount}_share", share).withColumn(amount, F.col(amount).cast("double"))
+
+
+def seller_revenue_by_state(spark: SparkSession, source) -> DataFrame:
+    """Goods revenue per seller and customer state, which shows the regions that a seller depends on.
+
+    Items whose order, customer or state is missing count under a null state.
+    """
+    t = as_tables(spark, source)
+    states = t.customers.select("customer_id", "customer_state")
+    orders = clean.orders(t, "customer_id").join(states, "customer_id", "left").select("order_id", "customer_state")
+    per_state = (
+        clean.items(t, "seller_id", "price")
+        .where(F.col("seller_id").isNotNull())
+        .join(orders, "order_id", "left")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.count(F.lit(1)).alias("n_items"), F.coalesce(F.sum(cents("price")), F.lit(0).cast(CENTS)).alias("revenue"))
+    )
+    return _with_share(per_state, "seller_id", "revenue")
+
+
+def payment_type_mix_by_month(spark: SparkSession, source) -> DataFrame:
+    """How each purchase month's payments divide over the payment types; payments without an order have no month."""
+    t = as_tables(spark, source)
+    months = clean.orders(t, "order_purchase_timestamp").select(
+        "order_id", T.month_start("order_purchase_timestamp").alias("month")
+    )
+    per_type = (
+        clean.payments(t, "payment_type", "payment_value")
+        .join(months, "order_id")
+        .groupBy("month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.coalesce(F.sum(cents("payment_value")), F.lit(0).cast(CENTS)).alias("paid"))
     )
+    return _with_share(per_type, "month", "paid")
 
 
 def city_revenue_rank(spark: SparkSession, source) -> DataFrame:
@@ -217,7 +273,7 @@ def city_revenue_rank(spark: SparkSession, source) -> DataFrame:
         "customer_id", "customer_state", "customer_city"
     )
     raw = (
-        _items_with_order(t)
+        _items_with_order(t, "price", order_columns=("customer_id",))
         .join(cust, "customer_id", "inner")
         .groupBy("customer_state", "customer_city")
         .agg(F.sum(cents("price")).alias("revenue"))
@@ -234,8 +290,8 @@ def city_revenue_rank(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def _delivered(t) -> DataFrame:
-    return clean.orders(t).where(
+def _delivered(t, *columns: str) -> DataFrame:
+    return clean.orders(t, "order_status", "order_delivered_customer_date", "order_estimated_delivery_date", *columns).where(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     )
 
@@ -244,7 +300,7 @@ def delivery_estimate_gap_by_month(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     gap = T.fractional_days("order_delivered_customer_date", "order_estimated_delivery_date")
     return (
-        _delivered(t)
+        _delivered(t, "order_purchase_timestamp")
         .select(T.month_start("order_purchase_timestamp").alias("month"), gap.alias("gap"))
         .groupBy("month")
         .agg(
@@ -258,15 +314,15 @@ def delivery_estimate_gap_by_month(spark: SparkSession, source) -> DataFrame:
 def order_totals(spark: SparkSession, source) -> DataFrame:
     """Per current order: items, goods value, freight, amount paid and payments."""
     t = as_tables(spark, source)
-    per_items = clean.items(t).groupBy("order_id").agg(
+    per_items = clean.items(t, "price", "freight_value").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum(cents("price")).alias("items_price"),
         F.sum(cents("freight_value")).alias("items_freight"),
     )
-    per_pay = clean.payments(t).groupBy("order_id").agg(
+    per_pay = clean.payments(t, "payment_value").groupBy("order_id").agg(
         F.sum(cents("payment_value")).alias("paid"), F.count(F.lit(1)).alias("n_payments")
     )
-    orders = clean.orders(t).select("order_id")
+    orders = t.orders.select("order_id").distinct()
     joined = orders.join(per_items, "order_id", "left").join(per_pay, "order_id", "left")
     zero = F.lit(0.0)
     return joined.select(
@@ -283,14 +339,14 @@ def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
     """Current orders with items whose payments differ from goods plus freight by more than a cent."""
     t = as_tables(spark, source)
     zero = F.lit(0).cast(CENTS)
-    per_items = clean.items(t).groupBy("order_id").agg(
+    per_items = clean.items(t, "price", "freight_value").groupBy("order_id").agg(
         (F.coalesce(F.sum(cents("price")), zero) + F.coalesce(F.sum(cents("freight_value")), zero)).alias("due"),
         F.max(F.col("price").isNull() | F.col("freight_value").isNull()).alias("_item_null"),
     )
-    per_pay = clean.payments(t).groupBy("order_id").agg(
+    per_pay = clean.payments(t, "payment_value").groupBy("order_id").agg(
         F.sum(cents("payment_value")).alias("paid"), F.max(F.col("payment_value").isNull()).alias("_pay_null")
     )
-    orders = clean.orders(t).select("order_id")
+    orders = t.orders.select("order_id").distinct()
     joined = orders.join(per_items, "order_id", "inner").join(per_pay, "order_id", "left")
     paid = F.coalesce("paid", zero)
     return joined.where(F.abs(paid - F.col("due")) > F.lit(0.01)).select(
@@ -305,7 +361,7 @@ def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
 def monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Orders, items, revenue and freight per purchase month (orders pre-aggregated first)."""
     t = as_tables(spark, source)
-    per_order = _items_with_order(t).groupBy("order_id", T.month_start("order_purchase_timestamp").alias("month")).agg(
+    per_order = _items_with_order(t, "price", "freight_value").groupBy("order_id", T.month_start("order_purchase_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum(cents("price")).alias("revenue"),
         F.sum(cents("freight_value")).alias("freight"),
@@ -320,7 +376,7 @@ def monthly_revenue(spark: SparkSession, source) -> DataFrame:
 
 def order_status_counts(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
-    return clean.orders(t).groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
+    return clean.orders(t, "order_status").groupBy("order_status").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def delivery_time_by_state(spark: SparkSession, source) -> DataFrame:
@@ -329,7 +385,7 @@ def delivery_time_by_state(spark: SparkSession, source) -> DataFrame:
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
     cust = t.customers.select("customer_id", "customer_state")
     return (
-        _delivered(t)
+        _delivered(t, "customer_id", "order_purchase_timestamp")
         .join(cust, "customer_id", "left")
         .select("customer_state", days.alias("days"), late.alias("late"))
         .groupBy("customer_state")
@@ -349,7 +405,7 @@ def seller_late_rate(spark: SparkSession, source) -> DataFrame:
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
     )
     per_seller = (
-        clean.items(t)
+        clean.items(t, "seller_id")
         .where(F.col("seller_id").isNotNull())
         .select("order_id", "seller_id")
         .join(delivered, "order_id", "inner")
@@ -363,7 +419,7 @@ def top_products_by_revenue(spark: SparkSession, source, k: int = 20) -> DataFra
     """The ``k`` products with the highest revenue (ties by product id)."""
     t = as_tables(spark, source)
     per_product = (
-        clean.items(t)
+        clean.items(t, "product_id", "price")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum(cents("price")).alias("revenue"), F.count(F.lit(1)).alias("n_items"))
@@ -381,7 +437,7 @@ def top_products_by_revenue(spark: SparkSession, source, k: int = 20) -> DataFra
 def top_sellers_per_month(spark: SparkSession, source, k: int = 5) -> DataFrame:
     t = as_tables(spark, source)
     per = (
-        _items_with_order(t)
+        _items_with_order(t, "seller_id", "price")
         .where(F.col("seller_id").isNotNull())
         .groupBy(T.month_start("order_purchase_timestamp").alias("month"), "seller_id")
         .agg(F.sum(cents("price")).alias("revenue"))
@@ -396,7 +452,7 @@ def top_sellers_per_month(spark: SparkSession, source, k: int = 5) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
-    sizes = clean.items(t).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = clean.items(t, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     return sizes.groupBy("n").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
@@ -409,7 +465,7 @@ def freight_share_by_category(spark: SparkSession, source) -> DataFrame:
         .distinct()
     )
     per = (
-        clean.items(t)
+        clean.items(t, "product_id", "price", "freight_value")
         .select("product_id", "price", "freight_value")
         .join(cats, "product_id", "left")
         .groupBy("product_category_name")
@@ -433,7 +489,7 @@ def freight_share_by_category(spark: SparkSession, source) -> DataFrame:
 def late_arrivals_report(spark: SparkSession, source, late_days: int = 30) -> DataFrame:
     """Rows landing more than ``late_days`` after their order's purchase, per table and landing month."""
     t = as_tables(spark, source)
-    purchase = clean.orders(t).select("order_id", F.col("order_purchase_timestamp").alias("_purchase"))
+    purchase = clean.orders(t, "order_purchase_timestamp").select("order_id", F.col("order_purchase_timestamp").alias("_purchase"))
     landed = (
         t.order_items.select(F.lit("order_items").alias("table_name"), "order_id", "landed_at")
         .unionByName(t.orders.select(F.lit("shop_orders").alias("table_name"), "order_id", "landed_at"))
@@ -472,7 +528,7 @@ def frequent_product_sets(spark: SparkSession, source) -> DataFrame:
     from ..operators import itemsets
 
     t = as_tables(spark, source)
-    bask = itemsets.baskets(clean.items(t)).persist()
+    bask = itemsets.baskets(clean.items(t, "product_id")).persist()
     n = bask.count()
     return itemsets.frequent_sets(bask, itemsets.support_threshold(n), n)
 

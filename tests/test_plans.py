@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from martlake.operators.sales import build_sales
-from martlake.plans import files, gold
+from martlake.plans import files, gold, reports
 from martlake.sources.tables import as_tables
 from tests.frames import data_dir
 
@@ -47,3 +47,11 @@ def test_month_partitions_are_pruned(spark, scratch):
     assert "PartitionFilters" in physical(one)
     want = sales.where(F.date_format("order_purchase_timestamp", "yyyy-MM") == "2023-05").count()
     assert one.count() == want > 0
+
+
+def test_reports_read_only_their_columns(spark):
+    folder = data_dir("sf0.01")
+    statuses = physical(reports.order_status_counts(spark, folder))
+    assert "order_status" in statuses and "customer_id" not in statuses and "order_purchase_timestamp" not in statuses
+    baskets = physical(reports.basket_size_distribution(spark, folder))
+    assert "order_item_id" in baskets and "price" not in baskets and "seller_id" not in baskets

@@ -58,6 +58,9 @@ QUERIES = {
     "upsert_orders": files.upsert_orders,
     "merge_late_payments": files.merge_late_payments,
     "gold_sql": reports.gold_sql,
+    "clean_sales": gold.clean_sales,
+    "seller_revenue_by_state": reports.seller_revenue_by_state,
+    "payment_type_mix_by_month": reports.payment_type_mix_by_month,
 }
 
 
