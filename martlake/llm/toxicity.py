@@ -122,9 +122,13 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
     text count once; labels that are null are taken as 0.
     """
     wanted = labels.select(F.col("doc_id").alias("_id"), *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in categories])
-    known = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).where("text is not null")
-    picked = known.select("text", *categories, F.xxhash64("text").alias("row")).dropDuplicates(["row"]).orderBy("row").limit(rows)
-    sample = cut(picked)
+    # Rows are picked by the hash of their text; only the picked ones then fetch the text itself.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("row")).where("text is not null")
+    known = texts.select("doc_id", "row").join(wanted, F.col("doc_id") == F.col("_id"))
+    one = known.groupBy("row").agg(F.min(F.struct("_id", *categories)).alias("one"))
+    picked = cut(one.orderBy("row").limit(rows).select(F.col("row").alias("_row"), "one.*"))  # at most ``rows`` short rows
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("row") == F.col("_row"))
+    sample = cut(texts.join(F.broadcast(picked), same).select("text", *categories, "row").dropDuplicates(["row"]))
     features = cut(_with_features(sample, categories))
     size = sample.agg(F.count("*"), F.sum(F.col(categories[0]))).first()
     n, positive = size[0], size[1] or 0
