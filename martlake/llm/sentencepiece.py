@@ -137,7 +137,7 @@ class Lattice:
             found.append((at[whole], at[whole] + length, tokens[whole]))
         source, to, token = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
         left = (np.repeat(ends, ends + 1 - self.start) - np.arange(len(codes)))[source]
-        order = np.argsort(left * len(codes) + source)
+        order = np.argsort(left * len(codes) + source, kind="stable")  # equal words get equal edge order in any batch
         source, to, token, left = source[order], to[order], token[order], left[order]
         weight, beyond = vocabulary.weight[token], np.zeros(len(codes))
         bounds = np.flatnonzero(np.diff(left, prepend=-1, append=-1))
