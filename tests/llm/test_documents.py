@@ -136,7 +136,7 @@ def test_crowded_tree_shards_are_dealt_again(spark):
 def test_personal_data(spark, documents):
     # made up for the test: numbers in unusual formats after words that usually introduce phone numbers
     known = [(i, f"please call me +1 (555) 010-{i:04d} today") for i in range(5)]
-    rows = [*known, (7, "please call me 555/010/4477 today"), (8, "invoice of week 555/010/4477x"), (9, "256.1.1.1 card 4111 1111 1111 a@b.co c@d 1.2.3.4"), (10, None), (11, "")]
+    rows = [*known, (7, "please call me 555/010/4477 today"), (8, "invoice of week 555/010/4477x"), (9, "256.1.1.1 card 4111 1111 1111 1111 a@b.co c@d 1.2.3.4"), (10, None), (11, "")]
     found = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert found[7][-1] == "phone:15:27" and found[7][1:5] == (0, 0, 0, 0)
     assert found[9][1:5] == (1, 1, 1, 0)
