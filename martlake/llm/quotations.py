@@ -1,21 +1,23 @@
 """Conversations from messages that quote each other.
 
 Messages quote what they answer in lines that start with ``>``, once per level.
-The quoted lines of each level are normalised and hashed, and joined to the
-messages that wrote them; the message behind most of the lines quoted at the
-first level is the one answered.  Answers form trees, each of which becomes a
-conversation in reply order, without its quotes.
+All that a message says at one level is a passage.  Each passage is hashed
+together with those quoted below it, and joined to the messages that wrote the
+same, so that equal texts in different conversations are told apart by what they
+answer.  A passage that was quoted in part is recognised by its lines.  If the
+first level leads nowhere, the next ones are followed.  Answers form trees, each
+of which becomes a conversation in reply order, without its quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.tables import cut
 
 QUOTE = r"^\s*((?:>[ \t]?)+)"
-#: Normalised lines shorter than this say too little about where they come from.
+#: Normalised lines and passages shorter than this say too little about where they come from.
 SHORTEST_LINE = 12
 
 
@@ -32,22 +34,65 @@ def _normalised(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(line, r"[\s\p{Z}]+", " ")))
 
 
-def parse(messages: DataFrame) -> DataFrame:
-    """One row per line that may be quoted: message_id, level, and a hash of the normalised line."""
-    lines = messages.select("message_id", F.explode(_lines(F.col("text"))).alias("l")).select("message_id", "l.level", _normalised(F.col("l.line")).alias("line"))
-    return lines.where(F.length("line") >= SHORTEST_LINE).select("message_id", "level", F.sha2("line", 256).alias("line")).distinct()
+def _below(passages: Column) -> Column:
+    """Hashes of the first passage, the first two and so on, each with its number of passages and characters.
+
+    One more stands for all of them and nothing below.
+    """
+    none = F.array().cast("array<struct<key: string, n: int, size: int>>")
+
+    def longer(found: Column, passage: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        key = F.sha2(F.concat(F.coalesce(last["key"], F.lit("")), F.lit("\n"), passage["said"]), 256)
+        return F.concat(found, F.array(F.struct(key.alias("key"), (F.size(found) + 1).alias("n"), (F.coalesce(last["size"], F.lit(0)) + F.length(passage["said"])).alias("size"))))
 
+    return F.aggregate(F.concat(passages, F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("said")))), none, longer)
 
-def answered(lines: DataFrame) -> DataFrame:
-    """The message that each quoting message answers: ``message_id``, ``parent``, ``n_lines`` that agree.
 
-    A line belongs to the first message that wrote it, so common lines cost one
-    row each, and only earlier messages can be answered.
+def parse(messages: DataFrame) -> DataFrame:
+    """What each message says and quotes, as hashes: message_id, level, n, key.
+
+    ``n`` counts the passages that a hash covers; it is 0 for the hash of a line.
+    """
+    lines = F.filter(F.transform(_lines(F.col("text")), lambda x: F.struct(x["level"].alias("level"), _normalised(x["line"]).alias("line"))), lambda x: x["line"] != "")
+    read = messages.select("message_id", lines.alias("lines")).where(F.size("lines") > 0)
+    levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
+    said = lambda k: F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == k), lambda x: x["line"]), " ")
+    passages = read.select("message_id", F.transform(levels, lambda k: F.struct(k.alias("level"), said(k).alias("said"))).alias("passages"))
+    starts = passages.select("message_id", "passages", F.posexplode("passages").alias("i", "first"))
+    whole = starts.select("message_id", "first.level", F.explode(_below(F.slice("passages", F.col("i") + 1, F.size("passages")))).alias("k")).where(F.col("k.size") >= SHORTEST_LINE)
+    single = read.select("message_id", F.explode("lines").alias("l")).where(F.length("l.line") >= SHORTEST_LINE)
+    return whole.select("message_id", "level", "k.n", "k.key").union(single.select("message_id", "l.level", F.lit(0), F.sha2("l.line", 256))).distinct()
+
+
+def _latest_writers(keys: DataFrame) -> DataFrame:
+    """Add to each quoted hash the latest earlier message that wrote it, as ``parent``.
+
+    Rows are sorted over all tasks, so that a hash that very many messages share
+    is searched in parts; each part also gets the last writer of the parts before.
+    """
+    rows = keys.withColumn("writer", F.when(F.col("level") == 0, F.col("message_id")))
+    parts = cut(rows.repartitionByRange("n", "key", "message_id").withColumn("part", F.spark_partition_id()))
+    ends = parts.groupBy("n", "key", "part").agg(F.max("writer").alias("writer"))
+    split = ends.join(ends.groupBy("part").agg(F.min(F.struct("n", "key")).alias("low"), F.max(F.struct("n", "key")).alias("high")), "part").where("struct(n, key) in (low, high)")
+    before = F.max("writer").over(Window.partitionBy("n", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = split.select("n", "key", "part", before.alias("earlier")).where("earlier is not null")
+    # Among rows of one message, quotes come first: a message doesn't answer itself.
+    so_far = Window.partitionBy("part", "n", "key").orderBy("message_id", F.col("writer").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    known = parts.withColumn("here", F.max("writer").over(so_far)).where("level > 0")
+    return known.join(F.broadcast(earlier), ["n", "key", "part"], "left").withColumn("parent", F.coalesce("here", "earlier")).where("parent is not null")
+
+
+def answered(keys: DataFrame) -> DataFrame:
+    """The message that each quoting message answers: ``message_id``, ``parent``.
+
+    The first level that leads to an earlier message decides, there the hash over
+    the most passages, and without one the message behind most of the lines.  Of
+    several messages that wrote the same, the latest before the answer is taken.
     """
-    wrote = lines.where("level = 0").groupBy("line").agg(F.min("message_id").alias("parent"))
-    votes = lines.where("level = 1").join(wrote, "line").where("parent < message_id").groupBy("message_id", "parent").count()
-    best = votes.groupBy("message_id").agg(F.max(F.struct("count", "parent")).alias("best"))
-    return best.select("message_id", F.col("best.parent").alias("parent"), F.col("best.count").alias("n_lines"))
+    votes = _latest_writers(keys).groupBy("message_id", "level", "n", "parent").count()
+    best = votes.groupBy("message_id").agg(F.max(F.struct((-F.col("level")).alias("near"), "n", "count", "parent")).alias("best"))
+    return best.select("message_id", F.col("best.parent").alias("parent"))
 
 
 def _roots(replies: DataFrame) -> DataFrame:
