@@ -32,7 +32,7 @@ KNOWN_FORMAT = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-
 CREDENTIAL_NAME = r"(pass(word|wd|phrase)?|secret|token|api_?key|auth|credential|private)"
 #: A letter triple is common if it is seen at least so often among a million.
 COMMON_PER_MILLION = 20
-#: Labelled findings per class that the forest is fitted on at most.
+#: Labelled values per class that the forest is fitted on at most.
 TRAINING_ROWS = 5_000
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "assigned", "credential_path", "path_depth", "credential_nearby", "prose_nearby"]
 REDACTED = "[SECRET]"
@@ -92,8 +92,12 @@ def rule_labelled(found: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
-    """A forest over ``FEATURES`` fitted on at most ``rows`` findings of each class, or None if one class is missing."""
-    picked = [cut(labelled.where(F.col("is_secret") == k).orderBy(F.xxhash64("value"), "doc_id").limit(rows).select("is_secret", *FEATURES)) for k in (0, 1)]
+    """A forest over ``FEATURES`` fitted on at most ``rows`` values of each class, or None if one class is missing.
+
+    A value counts once, however often it is found, with the features of one of its findings.
+    """
+    one = labelled.groupBy("is_secret", "value").agg(F.min_by(F.struct(*FEATURES), F.xxhash64(*FEATURES)).alias("one"))
+    picked = [cut(one.where(F.col("is_secret") == k).orderBy(F.xxhash64("value"), "value").limit(rows).select("is_secret", "one.*")) for k in (0, 1)]
     if any(p.isEmpty() for p in picked):
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
