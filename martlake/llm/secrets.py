@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from martlake.llm.tables import ascii_lower, cut, keep_rows, read
 
 SHORTEST = 16
-TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST},}}+"
+#: Where a candidate starts, and the candidate itself after the character before it.
+TOKEN = (rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{SHORTEST}}})", r"^[\s\S]([A-Za-z0-9+/_-]+)")
 CONTEXT_CHARS = 48
 #: Public formats of access keys: AWS, GitHub, Slack, Google.
 KNOWN_FORMAT = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]+|AIza[0-9A-Za-z_-]{35})$"
@@ -38,14 +39,24 @@ FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "assigned
 REDACTED = "[SECRET]"
 
 
+def _occurrences(padded: Column, start: str, value: str) -> Column:
+    """Place and value of every candidate in a text that has one character put before it."""
+    pieces = F.split(padded, start, -1)
+    ends = F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), F.array().cast("array<int>"), lambda at, piece: F.concat(at, F.array(F.coalesce(F.get(at, F.size(at) - 1), F.lit(0)) + F.length(piece))))
+    return F.transform(ends, lambda at: F.struct(at.alias("at"), F.regexp_extract(F.substring(padded, at, F.length(padded)), value, 1).alias("value")))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Distinct candidates of each document with the text before and after the first occurrence."""
-    found = docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("values"))
-    each = found.where(F.size("values") > 0).select("doc_id", "text", F.explode("values").alias("value"))
-    at = F.expr("position(value, text)")
-    before = F.expr(f"substring(text, greatest(1, at - {CONTEXT_CHARS}), least(at - 1, {CONTEXT_CHARS}))")
-    after = F.expr(f"substring(text, at + length(value), {CONTEXT_CHARS})")
-    return each.withColumn("at", at).select("doc_id", "value", F.col("at").cast("long"), before.alias("before"), after.alias("after"))
+    """Every occurrence of a candidate with the text before and after it; ``row`` tells repeated documents apart."""
+    found = _occurrences(F.concat(F.lit("\n"), "text"), *TOKEN)
+    around = F.transform(found, lambda x: F.struct(
+        x["value"].alias("value"),
+        x["at"].cast("long").alias("at"),
+        F.substring("text", F.greatest(F.lit(1), x["at"] - CONTEXT_CHARS), F.least(x["at"] - 1, F.lit(CONTEXT_CHARS))).alias("before"),
+        F.substring("text", x["at"] + F.length(x["value"]), F.lit(CONTEXT_CHARS)).alias("after"),
+    ))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", around.alias("found"))
+    return rows.select("row", "doc_id", F.explode("found").alias("x")).select("row", "doc_id", "x.*").where("value != ''")
 
 
 def _triples(text: Column) -> Column:
@@ -111,7 +122,8 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     ``labelled`` are findings with ``FEATURES`` and ``is_secret``; without them
     :func:`rule_labelled` labels the candidates.  If a class has no example, the
     rules alone decide.  Null, empty and blank texts hold no secrets; a value
-    that stands in a text more than once is one finding.  Repeated documents
+    that stands in a text more than once is one finding, where it looks most
+    like a secret.  Repeated documents
     give repeated findings, an empty table none.  Other columns are not read.
     """
     found = cut(features(cut(candidates(docs.select("doc_id", F.col("text").cast("string"))))))
@@ -121,7 +133,9 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
         scored = sure.where("is_secret = 1").withColumn("score", F.lit(1.0))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5")
-    return scored.select("doc_id", "value", "at", "path", F.round("score", 4).alias("score"))
+    surest = F.max(F.struct("score", "credential_path", (-F.col("at")).alias("at"), "path", "doc_id")).alias("best")
+    best = scored.groupBy("row", "value").agg(surest)
+    return best.select("best.doc_id", "value", (-F.col("best.at")).alias("at"), "best.path", F.round("best.score", 4).alias("score"))
 
 
 def documents_secrets(spark: SparkSession, folder: str) -> DataFrame:
