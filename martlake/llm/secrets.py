@@ -1,7 +1,8 @@
-"""Secrets in text: long tokens, with false positives removed by a random forest.
+"""Secrets in text: long tokens and assigned values, with false positives removed by a random forest.
 
-Any run of ``SHORTEST`` or more token characters is a candidate.  Most are
-ordinary long words, numbers or names, so a random forest judges each by its
+Any run of ``SHORTEST`` or more token characters is a candidate, and so is every
+value assigned to a name, whatever its length and characters.  Most are
+ordinary words, numbers or names, so a random forest judges each by its
 length, its changes between letters, capitals and digits, how much of it is
 made of the corpus's common letter triples (its dictionary coverage), the name
 or path that it is assigned to, and the words around it.
@@ -27,6 +28,11 @@ from martlake.llm.tables import ascii_lower, cut, keep_rows, read
 SHORTEST = 16
 #: Where a candidate starts, and the candidate itself after the character before it.
 TOKEN = (rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{SHORTEST}}})", r"^[\s\S]([A-Za-z0-9+/_-]+)")
+#: A value in quotes ends with them, any other at a space or quote, without closing punctuation.
+ASSIGNED = (
+    r"""(?=[^\s"'])(?<=[A-Za-z0-9_./-]["']?\s{0,2}[=:]\s{0,2}["']?)(?<![=:](?=[=:]))""",
+    r"""^[\s\S]((?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|[^\s"']*[^\s"',;.)\]}])""",
+)
 CONTEXT_CHARS = 48
 #: Public formats of access keys: AWS, GitHub, Slack, Google.
 KNOWN_FORMAT = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]+|AIza[0-9A-Za-z_-]{35})$"
@@ -48,7 +54,8 @@ def _occurrences(padded: Column, start: str, value: str) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Every occurrence of a candidate with the text before and after it; ``row`` tells repeated documents apart."""
-    found = _occurrences(F.concat(F.lit("\n"), "text"), *TOKEN)
+    padded = F.concat(F.lit("\n"), "text")
+    found = F.array_union(_occurrences(padded, *TOKEN), _occurrences(padded, *ASSIGNED))
     around = F.transform(found, lambda x: F.struct(
         x["value"].alias("value"),
         x["at"].cast("long").alias("at"),
@@ -96,8 +103,9 @@ def features(found: DataFrame) -> DataFrame:
 
 def rule_labelled(found: DataFrame) -> DataFrame:
     """Candidates whose kind is beyond doubt, with ``is_secret`` 1 or 0."""
-    named = (F.col("credential_path") == 1) & (F.col("digits") > 0)
-    plain = F.col("value").rlike("^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$") & (F.col("assigned") == 0)
+    short_number = (F.col("digits") == 1) & (F.col("length") < SHORTEST)  # may be a count of tokens
+    named = (F.col("credential_path") == 1) & (F.col("digits") > 0) & ~short_number
+    plain = F.col("value").rlike("^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$") & (F.col("credential_path") == 0)
     label = F.when(F.col("value").rlike(KNOWN_FORMAT) | named, 1).when(plain, 0)
     return found.withColumn("is_secret", label).where("is_secret is not null")
 
@@ -143,12 +151,18 @@ def documents_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets(read(spark, folder, "documents"))
 
 
+def _redacted(text: Column, value: Column) -> Column:
+    """``text`` without ``value``; a short one may also be part of other words, which stay."""
+    literal = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.when(F.length(value) < SHORTEST, F.regexp_replace(text, literal, F.lit(REDACTED))).otherwise(F.replace(text, value, F.lit(REDACTED)))
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with every confirmed secret replaced by a mark; no document is dropped."""
     found = cut(secrets(docs).select("doc_id", "value").distinct())
     held = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_found"))
     touched = keep_rows(docs, found).join(held, F.col("doc_id") == F.col("_id"))
-    text = F.aggregate("_found", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit(REDACTED)))
+    text = F.aggregate("_found", F.col("text"), lambda t, s: _redacted(t, s["value"]))
     changed = touched.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
