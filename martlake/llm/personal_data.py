@@ -5,7 +5,7 @@ found directly.  They are also the seeds for finding others: the words before
 known identifiers become lexical patterns, a pattern is trusted if what it
 introduces is mostly known to be of one kind, and everything that trusted
 patterns introduce becomes known in turn.  Patterns and values form a graph
-whose scores Spark brings up to date in a few passes.
+whose scores Spark brings up to date until no new value appears.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ DIGIT = re.compile("[0-9]")
 MENTION = re.compile(r"[^\s,;:\"'()]*[0-9@](?:[^\s,;:\"']*[^\s,;:.\"'()])?(?:[ ]\(?[0-9][^\s,;:\"']*[0-9])*")
 #: Digits that a mention needs if it has no at sign.
 MENTION_DIGITS = 6
-CONTEXT = re.compile(r"(\S+)[ \t]+(\S+)\s*\Z")
-ROUNDS = 3
+#: The two words before a mention, or the only one on its line.
+CONTEXT = re.compile(r"(?:(\S+)[ \t]+|^[ \t]*)(\S+)\s*\Z", re.MULTILINE)
+#: Stands for the missing word of a pattern that starts its line.
+LINE_START = "^"
 #: A pattern must introduce so many different known identifiers, and this share of all it introduces.
 PATTERN_VALUES, PATTERN_SHARE = 3, 0.8
 
@@ -66,8 +68,8 @@ def mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int
                 spans.append((m.start(), m.end(), -1))
     out = []
     for a, b, kind in spans:
-        before = CONTEXT.search(text[max(0, a - 80) : a])
-        out.append((a, b, text[a:b].lower(), " ".join(before.groups()).lower() if before else "", kind))
+        before = CONTEXT.search(text, max(0, a - 80), a)
+        out.append((a, b, text[a:b].lower(), " ".join(before.groups(LINE_START)).lower() if before else "", kind))
     return out
 
 
@@ -93,7 +95,7 @@ def _scanned(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(scan, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, base {SPAN}, mentions {MENTIONS}")
 
 
-def learn(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def learn(seen: DataFrame) -> DataFrame:
     """Values that trusted patterns introduce, with their kind.
 
     ``seen`` has value, pattern and kind (-1 where it isn't known).  Values that
@@ -102,7 +104,7 @@ def learn(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     graph = cut(seen.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     known = graph.where("kind >= 0").groupBy("value").agg(F.max("kind").alias("known"))
     learned = known.limit(0)
-    for _ in range(rounds):
+    while True:
         marked = graph.join(known.union(learned), "value", "left")
         total = marked.groupBy("pattern").agg(F.count("*").alias("all"), *[F.count_if(F.col("known") == k).alias(f"k{k}") for k in range(len(KINDS))])
         most = F.greatest(*[f"k{k}" for k in range(len(KINDS))])
@@ -111,9 +113,8 @@ def learn(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         claims = marked.where("known is null").join(trusted, "pattern").groupBy("value", "claimed").count()
         new = cut(claims.groupBy("value").agg(F.max(F.struct("count", (-F.col("claimed")).alias("kind"))).alias("best")).select("value", (-F.col("best.kind")).alias("known")))
         if new.isEmpty():
-            break
-        learned = learned.union(new)
-    return learned
+            return learned
+        learned = cut(learned.union(new))
 
 
 def _joined(spans: Column) -> Column:

@@ -145,6 +145,17 @@ def test_personal_data(spark, documents):
     assert personal_data.personal_data(documents.limit(0)).count() == 0
 
 
+def test_personal_data_after_one_word_and_long_chains(spark):
+    # made up for the test: numbers after one-word labels, and patterns that only know each other's numbers
+    rows = [(i, f"Hello\nTel: +1 555 010 {i:04d}") for i in range(12)] + [(100, "Hello\nTel: 030/1234567")]
+    for k, step in enumerate("abcdef"):
+        rows += [(1000 + 10 * k + i, f"made step{step} +1 555 02{k} {i:04d}") for i in range(3 if k else 4)]
+        rows += [(2000 + 10 * k + i, f"made step{step} 90{k - i}/010/4477") for i in (0, 1) if k >= i]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["spans"] for r in found}[100] == "phone:11:22"
+    assert all(r["spans"] == "phone:11:23" for r in found if r["doc_id"] >= 2000)
+
+
 def test_token_files_round_trip(spark, documents, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
