@@ -13,8 +13,9 @@ next sample and splits the region into smaller ones.  Random numbers are hashes
 of the row's key and the place in its text, so a row gets the same samples
 however the rows are batched.
 
-Pieces never reach across a space, so equal words of a batch share one lattice,
-and all arithmetic runs over whole batches at once.
+Pieces never reach from a word into the spaces after it, so a word and all spaces
+before it are cut on their own.  Equal ones of a batch share one lattice, and all
+arithmetic runs over whole batches at once.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from martlake.llm.tables import read
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 SPACE = "▁"
+#: A word with the spaces before it, or the spaces at the end of a text.
+WORD = re.compile(" +[^ ]*")
 #: Characters outside the vocabulary are spelled in bytes, held here as private-use characters.
 BYTE, END = 0xF0000, 0xF0100
 #: Characters of text that are worked on together, unless one text alone has more.
@@ -64,7 +67,7 @@ class Pieces:
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
                 pieces[chr(BYTE + int(piece[3:5], 16))] = i
-            elif not (sp.is_control(i) or sp.is_unknown(i) or SPACE in piece[1:]):
+            elif not (sp.is_control(i) or sp.is_unknown(i) or SPACE in piece.lstrip(SPACE)):
                 pieces[piece] = i
         known = "".join(re.escape(p) for p in pieces if len(p) == 1 and ord(p) < BYTE)
         self.unknown = re.compile(f"[^{known}{chr(END)}]")
@@ -194,13 +197,13 @@ class _Batch:
     """Texts as sequences of word numbers over one lattice."""
 
     def __init__(self, vocabulary: Pieces, texts: list[str]) -> None:
-        split = [t.split(" ") if t else [] for t in texts]
+        split = [WORD.findall(" " + t) if t else [] for t in texts]
         words = list(chain.from_iterable(split))
         numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
         self.word = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         self.size = np.array([*map(len, split)], np.int64)
         self.first = np.cumsum(self.size) - self.size
-        self.lattice = Lattice(vocabulary, [SPACE + w for w in numbers]) if numbers else None
+        self.lattice = Lattice(vocabulary, [w.replace(" ", SPACE) for w in numbers]) if numbers else None
 
 
 class _Paths:
