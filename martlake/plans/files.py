@@ -1,5 +1,5 @@
-"""Layer file jobs: Parquet round trips, reload modes, partitioned layouts, catalog reads,
-bronze-to-silver copies, current-order upserts and incremental gold refresh.
+"""Layer file jobs: Parquet round trips, reload modes, partitioned layouts, catalog reads
+and bronze-to-silver copies.
 
 Each function takes ``(spark, source)``; the ones that write take a fresh
 folder below the session's shared work folder and register what they write in
@@ -14,12 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean
-from ..operators.sales import build_sales
 from ..session import new_work_dir, unique_name
 from ..sources import catalog
 from ..sources.parquet import read_parquet, table_path, write_parquet
-from ..sources.tables import PHYSICAL_NAMES, SOURCE_TABLES, as_tables, from_frames
+from ..sources.tables import PHYSICAL_NAMES, SOURCE_TABLES, as_tables
 from . import jobs
 
 
@@ -91,102 +89,3 @@ def bronze_to_silver(spark: SparkSession, source) -> DataFrame:
             spark.sql(f"CREATE TABLE {bronze}.{PHYSICAL_NAMES[name]} USING parquet AS SELECT * FROM _{bronze}_{name}")
     root = new_work_dir(spark, "silver")
     return jobs.bronze_to_silver(spark, bronze, root, silver_db=unique_name("silver"))
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current-orders table after applying ``batch``: latest version per order by landed_at.
-
-    Idempotent (re-applying a batch changes nothing) and independent of how
-    the versions were split into batches.
-    """
-    rows = batch if current is None else current.unionByName(batch)
-    return clean.latest_version(rows)
-
-
-def upsert_orders(spark: SparkSession, source, n_batches: int = 4) -> DataFrame:
-    """Apply shop_orders in landed_at batches (and one batch twice) to a current-orders table.
-
-    Each merge writes a new version folder of the table and repoints the
-    catalog entry, so readers always see a complete version.
-    """
-    t = as_tables(spark, source)
-    orders = t.orders
-    root = new_work_dir(spark, "current-orders")
-    db = unique_name("silver")
-    bounds = orders.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return orders.limit(0)
-    step = (bounds["hi"] - bounds["lo"]) / n_batches
-    cuts = [bounds["lo"] + step * i for i in range(1, n_batches)]
-    edges = [None, *cuts, None]
-    batches = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("landed_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("landed_at") < F.lit(hi))
-        batches.append(orders.where(cond))
-    batches.insert(2, batches[1])  # a batch delivered twice must not change the table
-    current = None
-    for version, batch in enumerate(batches):
-        merged = merge_latest(current, batch)
-        path = f"{root}/v{version:04d}"
-        write_parquet(merged, path)
-        catalog.register_table(spark, db, "current_orders", path)
-        current = catalog.read_table(spark, db, "current_orders")
-    return current
-
-
-def _restrict(t, cutoff, before: bool):
-    cond = (F.col("landed_at") < F.lit(cutoff)) if before else (F.col("landed_at") >= F.lit(cutoff))
-    return from_frames(
-        t.spark,
-        order_items=t.order_items.where(cond),
-        orders=t.orders.where(cond),
-        order_payments=t.order_payments.where(cond),
-        products=t.products,
-        customers=t.customers,
-    )
-
-
-def refresh_gold(gold: DataFrame, t, changed_orders: DataFrame) -> DataFrame:
-    """Gold with the rows of ``changed_orders`` rebuilt from the full tables ``t``.
-
-    Every gold row belongs to the item's order_id, and orders and payments
-    join on that id, so replacing the changed orders' rows is exact; all other
-    rows are kept as they are.
-    """
-    ids = changed_orders.select("order_id").distinct()
-    scoped = from_frames(
-        t.spark,
-        order_items=t.order_items.join(ids, "order_id", "left_semi"),
-        orders=t.orders.join(ids, "order_id", "left_semi"),
-        order_payments=t.order_payments.join(ids, "order_id", "left_semi"),
-        products=t.products,
-        customers=t.customers,
-    )
-    kept = gold.join(ids, "order_id", "left_anti")
-    return kept.unionByName(build_sales(scoped))
-
-
-def merge_late_payments(spark: SparkSession, source, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
-    """Gold built from rows landed before ``cutoff``, then refreshed with the rows landed later."""
-    t = as_tables(spark, source)
-    root = new_work_dir(spark, "gold-merge")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    early = _restrict(t, cut, before=True)
-    initial = table_path(root, "sales_v0")
-    write_parquet(build_sales(early), initial)
-    late = _restrict(t, cut, before=False)
-    changed = (
-        late.order_items.select("order_id")
-        .unionByName(late.orders.select("order_id"))
-        .unionByName(late.order_payments.select("order_id"))
-    )
-    refreshed = refresh_gold(read_parquet(spark, initial), t, changed)
-    final = table_path(root, "sales_v1")
-    write_parquet(refreshed, final)
-    db = unique_name("gold")
-    catalog.register_table(spark, db, "sales", final)
-    return catalog.read_table(spark, db, "sales")

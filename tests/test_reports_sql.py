@@ -2,7 +2,7 @@
 
 import pytest
 
-from martlake.plans import approx, files, gold, quality, reports
+from martlake.plans import approx, changes, files, gold, quality, reports
 from martlake.plans.sql import reference_sql
 from tests.frames import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
@@ -55,8 +55,9 @@ QUERIES = {
     "partitioned_scan": files.partitioned_scan,
     "catalog_scan": files.catalog_scan,
     "bronze_to_silver": files.bronze_to_silver,
-    "upsert_orders": files.upsert_orders,
-    "merge_late_payments": files.merge_late_payments,
+    "upsert_orders": changes.upsert_orders,
+    "merge_late_payments": changes.merge_late_payments,
+    "gold_change_feed": changes.gold_change_feed,
     "gold_sql": reports.gold_sql,
     "clean_sales": gold.clean_sales,
     "seller_revenue_by_state": reports.seller_revenue_by_state,
