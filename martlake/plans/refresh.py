@@ -144,4 +144,4 @@ def full_refresh(
     """Raw CSV folders to a registered gold ``sales`` table in one application."""
     crawl_layer(spark, bronze_root, bronze_db, work_root)
     jobs.bronze_to_silver(spark, bronze_db, f"{work_root}/silver", silver_db)
-    return jobs.silver_to_gold(spark, silver_db, f"{work_root}/gold", gold_db=gold_db)
+    return jobs.silver_to_gold(spark, silver_db, f"{work_root}/gold", gold_db=gold_db, tables=ingest.silver_tables(spark, silver_db))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from martlake.plans import approx, changes, files, gold, quality, reports
+from martlake.plans import approx, changes, files, gold, people, quality, reports, validation
 from martlake.plans.sql import reference_sql
 from tests.frames import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
@@ -57,6 +57,9 @@ QUERIES = {
     "bronze_to_silver": files.bronze_to_silver,
     "upsert_orders": changes.upsert_orders,
     "merge_late_payments": changes.merge_late_payments,
+    "purge_inactive_people": people.purge_inactive_people,
+    "customer_move_history": people.customer_move_history,
+    "silver_validation": validation.silver_validation,
     "gold_change_feed": changes.gold_change_feed,
     "gold_sql": reports.gold_sql,
     "clean_sales": gold.clean_sales,
