@@ -15,17 +15,19 @@ and stops the flow.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sales import build_sales
 from ..session import shared_root
 from ..sources import catalog
 from ..sources import csv_files as C
 from ..sources.parquet import read_parquet, write_parquet
-from ..sources.paths import delete_own, folders
+from ..sources.paths import folders
+from ..sources.versions import VersionedTable
 from . import ingest, jobs
+from .changes import with_month
+from .exports import ExportTable
 
 FINGERPRINT_PROPERTY = "martlake.fingerprint"
 ROOT_PROPERTY = "martlake.layer_root"
@@ -65,7 +67,8 @@ def _stored_fingerprint(spark: SparkSession, database: str, table: str) -> tuple
 
 def _mark(spark: SparkSession, database: str, table: str, fingerprint: str, root: str) -> None:
     full = f"{catalog.quote(database)}.{catalog.quote(table)}"
-    spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{fingerprint}', '{ROOT_PROPERTY}' = '{root}')")
+    kind = "VIEW" if catalog.is_view(spark, database, table) else "TABLE"
+    spark.sql(f"ALTER {kind} {full} SET TBLPROPERTIES ('{FINGERPRINT_PROPERTY}' = '{fingerprint}', '{ROOT_PROPERTY}' = '{root}')")
 
 
 def _register_parquet(spark: SparkSession, database: str, table: str, path: str) -> None:
@@ -75,13 +78,18 @@ def _register_parquet(spark: SparkSession, database: str, table: str, path: str)
     catalog.register_table(spark, database, table, path, partition_columns=parts, schema=schema)
 
 
+def exports_of(spark: SparkSession, database: str, table: str, store: str | None = None) -> ExportTable:
+    """The exports that a crawl registered, or is to register, as ``database.table``."""
+    return ExportTable(spark, database, table, f"{store or shared_root(spark)}/exports/{database}")
+
+
 def crawl_layer(spark: SparkSession, layer_root: str, database: str, store: str | None = None) -> DataFrame:
     """Create, update or drop catalog tables to match the layer's folders.
 
-    A folder of Parquet files is registered where it is.  CSV folders are parsed
-    once after every change, and their well-formed records are registered as
-    Parquet below ``store`` (a new folder in the shared one by default), with
-    every column bound by its name in each file's header.
+    A folder of Parquet files is registered where it is.  Of CSV folders, new and
+    changed files are parsed; the well-formed records are kept below ``store`` (in
+    the shared folder by default) and registered with every column bound by its name
+    in each file's header, and with the types that all values in the files fit.
 
     Returns one row per table seen now or before: table_name, action
     (created, updated, unchanged, dropped) and n_rows (rows the table reads
@@ -101,15 +109,8 @@ def crawl_layer(spark: SparkSession, layer_root: str, database: str, store: str
     from_csv = [t for t in changed if t not in as_parquet]
     for table in as_parquet:
         _register_parquet(spark, database, table, f"{root}/{table}")
-    if from_csv:
-        store = f"{store or shared_root(spark)}/crawl-{uuid.uuid4().hex[:12]}"
-        write_parquet(ingest.records(spark, root, from_csv), f"{store}/_records")
-        parsed = read_parquet(spark, f"{store}/_records")
-        for table in from_csv:
-            recs = parsed.where(F.col("table_name") == table)
-            write_parquet(C.bind_columns(recs, ingest.table_columns(recs, table)), f"{store}/{table}")
-            catalog.register_table(spark, database, table, f"{store}/{table}")
-        delete_own(spark, f"{store}/_records")
+    for table in from_csv:
+        exports_of(spark, database, table, store).load(f"{root}/{table}")
     for table in changed:
         _mark(spark, database, table, now[table], root)
     for table in before.keys() - now.keys():
@@ -143,5 +144,34 @@ def full_refresh(
 ) -> DataFrame:
     """Raw CSV folders to a registered gold ``sales`` table in one application."""
     crawl_layer(spark, bronze_root, bronze_db, work_root)
-    jobs.bronze_to_silver(spark, bronze_db, f"{work_root}/silver", silver_db)
+    conform_exports(spark, bronze_db, work_root, silver_db)
     return jobs.silver_to_gold(spark, silver_db, f"{work_root}/gold", gold_db=gold_db, tables=ingest.silver_tables(spark, silver_db))
+
+
+def conform_exports(spark: SparkSession, bronze_db: str, work_root: str, silver_db: str) -> None:
+    """Write every crawled export table to silver with the columns and types that silver declares."""
+    for table in catalog.list_tables(spark, bronze_db):
+        path = write_parquet(exports_of(spark, bronze_db, table, work_root).conformed(), f"{work_root}/silver/{table}")
+        catalog.register_table(spark, silver_db, table, path)
+
+
+def publish_exports(gold: VersionedTable, bronze_db: str, work_root: str, silver_db: str) -> int:
+    """Bring silver and gold in line with the crawled exports as a whole; returns gold's version."""
+    conform_exports(gold.spark, bronze_db, work_root, silver_db)
+    return gold.publish(with_month(build_sales(ingest.silver_tables(gold.spark, silver_db))))
+
+
+def recall_files(gold: VersionedTable, bronze_db: str, work_root: str, silver_db: str, files: DataFrame) -> int:
+    """Withdraw export ``files`` (path): their records leave the store and silver, and gold is built without them.
+
+    Records that other files hold too stay as often as those hold them.  Later
+    crawls pass over recalled files, and recalling them again changes nothing.
+    """
+    spark, changed = gold.spark, False
+    for table in catalog.list_tables(spark, bronze_db):
+        exports = exports_of(spark, bronze_db, table, work_root)
+        held = exports.files().select("_file")
+        # a path may be given with or without its file system
+        named = held.join(files, F.regexp_replace("_file", "^[a-z0-9]+:(//[^/]*)?", "") == F.regexp_replace("path", "^[a-z0-9]+:(//[^/]*)?", ""), "left_semi")
+        changed |= exports.recall(named)
+    return publish_exports(gold, bronze_db, work_root, silver_db) if changed else gold.current()

@@ -36,7 +36,7 @@ def register_table(
     """
     ensure_database(spark, database)
     full = f"{quote(database)}.{quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    drop_table(spark, database, table)
     columns = f"({schema_ddl(schema)})" if schema is not None else ""
     parts = f"PARTITIONED BY ({', '.join(quote(c) for c in partition_columns)})" if partition_columns else ""
     location = path.replace("'", "\\'")
@@ -47,9 +47,14 @@ def register_table(
     return f"{database}.{table}"
 
 
+def is_view(spark: SparkSession, database: str, table: str) -> bool:
+    full = f"{quote(database)}.{quote(table)}"
+    return spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "VIEW"
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Remove the catalog entry only; an external table's files are never deleted."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(database)}.{quote(table)}")
+    spark.sql(f"DROP {'VIEW' if is_view(spark, database, table) else 'TABLE'} IF EXISTS {quote(database)}.{quote(table)}")
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

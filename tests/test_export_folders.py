@@ -41,7 +41,8 @@ def test_crawled_tables_hold_each_value_under_its_header(spark, layer):
     seen = {r["table_name"]: r["n_rows"] for r in refresh.crawl_layer(spark, layer, bronze).collect()}
     assert seen == {"customers": 2, "orders": 2, "order_items": 2, "order_payments": 1, "products": 1, "sellers": 1}
     for table in seen:
-        assert rows(catalog.read_table(spark, bronze, table)) == rows(ingest.read_bronze_table(spark, layer, table))
+        crawled = catalog.read_table(spark, bronze, table)
+        assert rows(crawled) == rows(ingest.read_bronze_table(spark, layer, table).select(crawled.columns))
     found = {r["customer_id"]: r for r in catalog.read_table(spark, bronze, "customers").collect()}
     assert (found["c1"]["customer_zip_code_prefix"], found["c1"]["loyalty"]) == ("01001", None)
     assert (found["c2"]["customer_city"], found["c2"]["loyalty"]) == ("Rio", "gold")
@@ -50,8 +51,8 @@ def test_crawled_tables_hold_each_value_under_its_header(spark, layer):
 
 def test_gold_is_the_same_from_a_crawl_a_refresh_and_an_incremental_load(spark, layer, scratch):
     names = [unique_name(x) for x in ("bronze", "silver", "gold", "bronze", "silver", "gold", "silver", "gold", "crawled")]
-    refresh.crawl_layer(spark, layer, names[0])
-    jobs.bronze_to_silver(spark, names[0], f"{scratch}/silver", silver_db=names[1])
+    refresh.crawl_layer(spark, layer, names[0], scratch)
+    refresh.conform_exports(spark, names[0], scratch, names[1])
     expected = rows(jobs.silver_to_gold(spark, names[1], f"{scratch}/gold", gold_db=names[2]))
     assert sum(expected.values()) == 2
     assert rows(refresh.full_refresh(spark, layer, f"{scratch}/all", *names[3:6])) == expected
@@ -76,3 +77,31 @@ def test_sql_may_hold_braces(spark):
     from martlake.plans.reports import run_sql
 
     assert run_sql(spark, "select 'aa' rlike 'a{2}' as twice", "g", "s").first()["twice"]
+
+
+def test_types_follow_the_files_and_only_new_ones_are_parsed(spark, scratch, monkeypatch):
+    # made-up exports
+    from martlake.plans.exports import ExportTable
+    from martlake.sources import csv_files
+
+    folder, parsed, scan = f"{scratch}/in/ratings", [], csv_files.scan_records
+    monkeypatch.setattr(csv_files, "scan_records", lambda spark, paths: parsed.append(len(paths)) or scan(spark, paths))
+    table = ExportTable(spark, unique_name("bronze"), "ratings", f"{scratch}/store")
+
+    def load(name, text):
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+        assert table.load(folder) and not table.load(folder)
+        now = catalog.read_table(spark, table.database, "ratings")
+        return now.schema["rating"].dataType.simpleString(), sorted((tuple(r) for r in now.select("id", "rating").collect()), key=str)
+
+    assert load("1.csv", "id,rating\na,5\nb,\n") == ("bigint", [("a", 5), ("b", None)])
+    assert load("2.csv", "rating,id,more\n4.5,c,x\n") == ("double", [("a", 5.0), ("b", None), ("c", 4.5)])
+    assert load("3.csv", "id,rating\nd,good\nbroken\n") == ("string", [("a", "5"), ("b", None), ("c", "4.5"), ("d", "good")])
+    assert parsed == [1, 1, 1]
+    os.remove(f"{folder}/3.csv")
+    assert table.load(folder) and table.types() == {"id": "string", "rating": "double", "more": "string"}
+    named = table.files().where("_file like '%2.csv'").select("_file")
+    assert table.recall(named) and not table.recall(named) and not table.load(folder)
+    assert table.types()["rating"] == "bigint" and table.records().count() == 2
