@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from martlake.llm.tables import cut, read
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: Characters before the at sign of an address, and what follows it.
+LOCAL = ascii_letters + digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 #: What may be an identifier in an unusual format: runs of words that all hold a digit or an at sign.
-MENTION = re.compile(r"[^\s,;:\"'()]*[0-9@](?:[^\s,;:\"']*[^\s,;:.\"'()])?(?:[ ]\(?[0-9][^\s,;:\"']*[0-9])*")
+MENTION = re.compile(r"(?<![^\s,;:\"'()])[^\s,;:\"'()]*[0-9@](?:[^\s,;:\"']*[^\s,;:.\"'()])?(?:[ ]\(?[0-9][^\s,;:\"']*[0-9])*")
 #: Digits that a mention needs if it has no at sign.
 MENTION_DIGITS = 6
 #: The two words before a mention, or the only one on its line.
@@ -37,20 +40,35 @@ LINE_START = "^"
 PATTERN_VALUES, PATTERN_SHARE = 3, 0.8
 
 
-def passes_luhn(digits: str) -> bool:
+def passes_luhn(number: str) -> bool:
     """Whether the check digit of a card number is right."""
-    doubled = (2 * int(d) for d in digits[-2::-2])
-    return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
+    doubled = (2 * int(d) for d in number[-2::-2])
+    return (sum(int(d) for d in number[::-2]) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its at sign so that long words are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start, domain = free + len(text[free:at].rstrip(LOCAL)), DOMAIN.match(text, at + 1)
+        if start < at and domain:
+            yield start, domain.end()
+        free = domain.end() if start < at and domain else at + 1
+        at = text.find("@", free)
+
+
+def is_ip(text: str) -> bool:
+    return all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in text.split(".")))
 
 
 def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     """Start, kind (a place in ``KINDS``) and end of every identifier in a usual format."""
-    found = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [(start, 0, end) for start, end in emails(text)]
     if DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if is_ip(m[0])]
         for m in CARD.finditer(text):
-            digits = m[0].replace(" ", "").replace("-", "")
-            if 14 <= len(digits) <= 19 and passes_luhn(digits):
+            number = m[0].replace(" ", "").replace("-", "")
+            if 14 <= len(number) <= 19 and passes_luhn(number):
                 found.append((m.start(), 2, m.end()))
         if "+" in text:
             found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 10 <= len(DIGIT.findall(m[0])) <= 15]

@@ -171,3 +171,44 @@ def test_token_files_round_trip(spark, documents, scratch):
     index = token_files.write_tokens(documents.limit(0), f"file://{scratch}/none", path)
     assert token_files.read_back(index, f"file://{scratch}/none").count() == 0
     assert token_files.write_tokens(odd_docs(spark), f"file://{scratch}/odd", path).count() == len(ROWS)
+
+
+BASE = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+}
+
+
+def base_spans(text):
+    """The usual formats as plain patterns."""
+    out = []
+    for kind, (name, pattern) in enumerate(BASE.items()):
+        for m in re.finditer(pattern, text):
+            number = re.sub("[^0-9]", "", m[0])
+            good = {
+                "email": True, "ip": name == "ip" and all(int(p) < 256 for p in m[0].split(".")),
+                "card": 14 <= len(number) <= 19 and personal_data.passes_luhn(number), "phone": 10 <= len(number) <= 15,
+            }[name]
+            out += [(m.start(), kind, m.end())] if good else []
+    return sorted(out)
+
+
+def test_usual_formats_equal_their_patterns():
+    rng = np.random.default_rng(8)
+    parts = [*"a_b%@@..--++  ()5018", "a@b.c", "1.2.3.4", "256.", "4111 1111 1111 1111", "+1 555 010 4477", "é\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts, rng.integers(1, 14)))
+        assert personal_data.fixed_formats(text) == base_spans(text), text
+
+
+def test_personal_data_in_very_long_texts(spark):
+    # made up for the test: an address part with thousands of digits, and long runs of one kind
+    texts = ["0" * 5000 + "1.1.1.1", "9" * 5000 + ".1.1.1", "x" * 1_000_000 + " a@b.co", "7" * 1_000_000, "@" * 300_000 + "x@y.zz", "+1" * 200_000]
+    found = by_id(personal_data.personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect())
+    assert [found[i][2] for i in (0, 1)] == [1, 0] and found[2][1] == found[4][1] == 1
+
+
+def test_one_row_stays_of_each_group(spark):
+    kept = simhash.keep_one_per_group(spark, odd_docs(spark), "")
+    assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["1", "2", "5", "8", "9", "None"] and kept.columns == odd_docs(spark).columns
+    assert simhash.keep_one_per_group(spark, odd_docs(spark).limit(0), "").count() == 0
