@@ -108,8 +108,12 @@ class Pieces:
 
     def spelled(self, words: list[str]) -> str:
         """The words, each closed by ``END``, with unknown characters in bytes."""
-        text = chr(END).join(words).join(("", chr(END)))
-        return self.unknown.sub(lambda m: "".join(chr(BYTE + b) for b in m[0].encode()), text)
+        end, in_bytes = chr(END), lambda s: "".join(chr(BYTE + b) for b in s.encode())
+        spell = lambda s: self.unknown.sub(lambda m: in_bytes(m[0]), s)
+        text = end.join([*words, ""])
+        if text.count(end) == len(words):
+            return spell(text)
+        return end.join([*(in_bytes(end).join(map(spell, w.split(end))) for w in words), ""])  # the character stands in a word
 
 
 @lru_cache(maxsize=1)
