@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.tables import ascii_lower, cut, keep_rows, read
+from martlake.llm.tables import ascii_lower, cut, read
 
 SHORTEST = 16
 #: Where a candidate starts, and the candidate itself after the character before it.
@@ -158,13 +158,17 @@ def _redacted(text: Column, value: Column) -> Column:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with every confirmed secret replaced by a mark; no document is dropped."""
-    found = cut(secrets(docs).select("doc_id", "value").distinct())
-    held = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_found"))
-    touched = keep_rows(docs, found).join(held, F.col("doc_id") == F.col("_id"))
-    text = F.aggregate("_found", F.col("text"), lambda t, s: _redacted(t, s["value"]))
-    changed = touched.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    clean = docs.join(held.select("_id"), F.col("doc_id") == F.col("_id"), "left_anti")
-    return clean.unionByName(changed.select(docs.columns))
+    """``docs`` with every confirmed secret replaced by a mark; no document is dropped.
+
+    Texts are told apart by their SHA-256, so rows without a doc_id and repeated
+    rows are redacted like any other.  Null texts stay null; an empty table gives an
+    empty one.
+    """
+    digest = F.sha2(docs["text"], 256)
+    found = cut(secrets(docs.select(digest.alias("doc_id"), "text")).select("doc_id", "value").distinct())
+    held = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("found"))
+    touched = docs.join(held, digest == held["doc_id"])
+    text = F.aggregate(held["found"], docs["text"], lambda t, s: _redacted(t, s["value"]))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    changed = touched.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    return docs.join(held, digest == held["doc_id"], "left_anti").unionByName(changed)

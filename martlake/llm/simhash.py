@@ -175,6 +175,13 @@ def documents_simhash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, left of each near-duplicate group."""
-    found = near_duplicates(docs)
-    return keep_rows(docs, found.where("doc_id = component_id"))
+    """``docs`` with one document, that of the smallest id, left of each near-duplicate group.
+
+    Of rows that share this id one stays.  Rows without a doc_id all stay, because
+    nothing tells them apart.  An empty table gives an empty one.
+    """
+    first = cut(near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count())
+    kept = keep_rows(docs, first.where("count = 1")).unionByName(docs.where(docs["doc_id"].isNull()))
+    if first.where("count > 1").isEmpty():
+        return kept
+    return kept.unionByName(keep_rows(docs, first.where("count > 1")).dropDuplicates(["doc_id"]))
