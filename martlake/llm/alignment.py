@@ -40,7 +40,7 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Links that a block of documents collects before it is closed (8 bytes each).
 BLOCK_LINKS = 4_000_000
 #: Words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
 #: Fewest and most parts that the pairs are dealt to; between them, one for each input partition.
 RADICES = (64, 4096)
 #: A space that the first tokenizer may keep apart from what follows.
