@@ -22,8 +22,3 @@ def cents(col) -> Column:
 def money_sum(col) -> Column:
     """Exact cent sum of non-null values, as double (null when every value is null)."""
     return F.sum(cents(col)).cast("double")
-
-
-def money_sum_or_zero(col) -> Column:
-    """Exact cent sum as double, 0.0 when there is nothing to add."""
-    return F.coalesce(money_sum(col), F.lit(0.0))

@@ -17,10 +17,6 @@ from ..functions.width import row_width
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def with_width(df: DataFrame, name: str = "width") -> DataFrame:
-    return df.withColumn(name, row_width(df))
-
-
 def file_count(total_width: int | None, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """``max(1, floor(total / target))``; an empty table still gets one file."""
     return max(1, int((total_width or 0) // target_bytes))
