@@ -16,6 +16,8 @@ and Spark ML.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,13 +28,16 @@ from pyspark.sql import functions as F
 from martlake.llm.tables import ascii_lower, cut, read
 
 SHORTEST = 16
-#: Where a candidate starts, and the candidate itself after the character before it.
-TOKEN = (rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{SHORTEST}}})", r"^[\s\S]([A-Za-z0-9+/_-]+)")
-#: A value in quotes ends with them, any other at a space or quote, without closing punctuation.
+#: Where a candidate starts, and the candidate itself.
+TOKEN = (r"(?<![A-Za-z0-9+/_-])", rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}+")
+#: A value in quotes ends with them, any other at a space or quote or where a list names its next value, without closing punctuation.
 ASSIGNED = (
-    r"""(?=[^\s"'])(?<=[A-Za-z0-9_./-]["']?\s{0,2}[=:]\s{0,2}["']?)(?<![=:](?=[=:]))""",
-    r"""^[\s\S]((?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|[^\s"']*[^\s"',;.)\]}])""",
+    r"""(?<=[=:"'\s])(?=[^\s"'])(?<=[A-Za-z0-9_./-]["']?\s{0,2}[=:]\s{0,2}["']?)(?<![=:](?=[=:]))""",
+    r"""(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')"""
+    r"""|[^\s"'&,;.)\]}]*+(?:[&,;.)\]}]++(?!(?<=[&,;])[A-Za-z0-9_.-]++[=:])[^\s"'&,;.)\]}]++)*+)""",
 )
+#: The name that a value is assigned to, at the end of the text before it.
+PATH = r"""(?<![A-Za-z0-9_./-])([A-Za-z0-9_./-]++)["']?\s{0,2}[=:]\s{0,2}["']?$"""
 CONTEXT_CHARS = 48
 #: Public formats of access keys: AWS, GitHub, Slack, Google.
 KNOWN_FORMAT = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]+|AIza[0-9A-Za-z_-]{35})$"
@@ -43,62 +48,92 @@ COMMON_PER_MILLION = 20
 TRAINING_ROWS = 5_000
 FEATURES = ["length", "transitions", "digits", "capitals", "coverage", "assigned", "credential_path", "path_depth", "credential_nearby", "prose_nearby"]
 REDACTED = "[SECRET]"
+#: Lengths are added up in blocks of so many.
+BLOCK = 128
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _occurrences(padded: Column, start: str, value: str) -> Column:
-    """Place and value of every candidate in a text that has one character put before it."""
-    pieces = F.split(padded, start, -1)
-    ends = F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), F.array().cast("array<int>"), lambda at, piece: F.concat(at, F.array(F.coalesce(F.get(at, F.size(at) - 1), F.lit(0)) + F.length(piece))))
-    return F.transform(ends, lambda at: F.struct(at.alias("at"), F.regexp_extract(F.substring(padded, at, F.length(padded)), value, 1).alias("value")))
+def _totals_before(lengths: Column) -> Column:
+    """The sum of all earlier lengths, for each; blocks keep the work in proportion to their number."""
+    total = lambda block, n: F.aggregate(F.slice(lengths, block * BLOCK + 1, n), F.lit(0), lambda a, b: a + b)
+    blocks = F.sequence(F.lit(0), (F.size(lengths) / BLOCK).cast("int"))
+    starts = F.aggregate(blocks, F.array(F.lit(0)), lambda done, i: F.concat(done, F.array(F.element_at(done, -1) + total(i, F.lit(BLOCK)))))
+    return _bound(starts, lambda starts: F.transform(lengths, lambda _, i: F.get(starts, (i / BLOCK).cast("int")) + total((i / BLOCK).cast("int"), i % BLOCK)))
+
+
+def _occurrences(start: str, value: str) -> Column:
+    """Every candidate of ``text`` with its place, the name before it and the text around it.
+
+    The text is cut where candidates start, and each is read with the characters
+    after it; none copies the rest of the text, so long texts take no longer per
+    character than short ones.
+    """
+    n = CONTEXT_CHARS
+    padded = F.concat(F.lit("\n"), "text", F.lit("\n" * n))
+    pattern = F.lit(rf"{start}(?=({value}[\s\S]{{{n}}}))")
+    read = lambda pieces: F.struct(
+        _bound(F.transform(pieces, F.length), _totals_before).alias("at"),
+        F.transform(pieces, lambda piece: F.substring(piece, -n, n)).alias("ends"),
+        F.transform(pieces, lambda piece: F.when(F.substring(piece, -4, 4).rlike("[=:]"), F.regexp_extract(piece, PATH, 1)).otherwise("")).alias("paths"),
+    )
+    values = lambda read: F.when(F.size(read["at"]) > 1, F.regexp_extract_all(padded, pattern, F.lit(1)))
+    return _bound(_bound(F.split(padded, pattern, -1), read), lambda read: F.transform(F.coalesce(values(read), F.array().cast("array<string>")), lambda found, i: F.struct(
+        F.substring(found, F.lit(1), F.length(found) - n).alias("value"),
+        F.get(read["at"], i + 1).cast("long").alias("at"),
+        F.get(read["paths"], i).alias("path"),
+        F.btrim(F.substring(F.array_join(F.slice(read["ends"], F.greatest(F.lit(1), i + 2 - n), F.least(i + 1, F.lit(n))), ""), -n, n), F.lit("\n")).alias("before"),
+        F.btrim(F.substring(found, -n, n), F.lit("\n")).alias("after"),
+    )))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every occurrence of a candidate with the text before and after it; ``row`` tells repeated documents apart."""
-    padded = F.concat(F.lit("\n"), "text")
-    found = F.array_union(_occurrences(padded, *TOKEN), _occurrences(padded, *ASSIGNED))
-    around = F.transform(found, lambda x: F.struct(
-        x["value"].alias("value"),
-        x["at"].cast("long").alias("at"),
-        F.substring("text", F.greatest(F.lit(1), x["at"] - CONTEXT_CHARS), F.least(x["at"] - 1, F.lit(CONTEXT_CHARS))).alias("before"),
-        F.substring("text", x["at"] + F.length(x["value"]), F.lit(CONTEXT_CHARS)).alias("after"),
-    ))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", around.alias("found"))
+    """Every occurrence of a candidate with the text before and after it; ``row`` tells repeated documents apart.
+
+    An assigned value that is a long token too is found as both.
+    """
+    found = F.concat(_occurrences(*TOKEN), _occurrences(*ASSIGNED))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found"))
     return rows.select("row", "doc_id", F.explode("found").alias("x")).select("row", "doc_id", "x.*").where("value != ''")
 
 
 def _triples(text: Column) -> Column:
-    return F.filter(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substring(text, i, F.lit(3))), lambda t: t.rlike("^[a-z]{3}$"))
+    """The places in the alphabet's list of letter triples of all triples in ``text``."""
+    letter = lambda t, i: F.ascii(F.substring(t, i, 1)) - ord("a")
+    found = F.regexp_extract_all(ascii_lower(text), F.lit("(?=([a-z]{3}))"), F.lit(1))
+    return F.transform(found, lambda t: (letter(t, 1) * 26 + letter(t, 2)) * 26 + letter(t, 3))
 
 
 def common_triples(found: DataFrame) -> DataFrame:
-    """Letter triples that are common in the words around the candidates (26^3 rows at most)."""
-    around = F.explode(_triples(ascii_lower(F.concat("before", F.lit(" "), "after"))))
-    counts = found.select(around.alias("triple")).groupBy("triple").count()
-    return counts.join(F.broadcast(counts.agg(F.sum("count").alias("all"))), F.col("count") * 1e6 >= F.col("all") * COMMON_PER_MILLION).select("triple")
+    """One row: for each of the 26^3 letter triples, whether it is common in the words around the candidates."""
+    counts = found.select(F.explode(_triples(F.concat("before", F.lit(" "), "after"))).alias("id")).groupBy("id").count()
+    listed = found.sparkSession.range(26**3).join(counts, "id", "left").select("id", F.coalesce("count", F.lit(0)).alias("n"))
+    both = listed.agg(F.greatest(F.sum("n"), F.lit(1)).alias("all"), F.sort_array(F.collect_list(F.struct("id", "n"))).alias("counts"))
+    return both.select(F.transform("counts", lambda x: x["n"] * 1e6 >= F.col("all") * COMMON_PER_MILLION).alias("common"))
 
 
 def features(found: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` columns to candidates."""
-    values = found.select("value").distinct()
-    triple = values.select("value", F.explode(_triples(ascii_lower(F.col("value")))).alias("triple"))
-    hit = triple.join(F.broadcast(common_triples(found).withColumn("common", F.lit(1))), "triple", "left")
-    covered = hit.groupBy("value").agg(F.count("common").alias("n_common")).withColumnRenamed("value", "covered_value")
+    common = cut(common_triples(found))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c")
-    path = F.regexp_extract("before", r"""([A-Za-z0-9_./-]+)["']?\s{0,2}[=:]\s{0,2}["']?$""", 1)
     near = ascii_lower(F.concat("before", F.lit(" "), "after"))
     share = lambda pattern: F.length(F.regexp_replace("value", pattern, "")) / F.length("value")
-    return found.join(covered, F.col("value") == F.col("covered_value"), "left").drop("covered_value").withColumn("path", path).withColumns({
+    n_common = F.size(F.filter(_triples(F.col("value")), lambda t: F.get("common", t)))
+    return found.crossJoin(F.broadcast(common)).withColumns({
         "length": F.length("value").cast("double"),
         "transitions": (F.length(kinds) - 1) / F.length("value"),
         "digits": share("[^0-9]"),
         "capitals": share("[^A-Z]"),
-        "coverage": F.coalesce("n_common", F.lit(0)) / F.length("value"),
+        "coverage": n_common / F.length("value"),
         "assigned": (F.col("path") != "").cast("double"),
         "credential_path": ascii_lower(F.col("path")).rlike(CREDENTIAL_NAME).cast("double"),
         "path_depth": F.size(F.split("path", "[./]")).cast("double"),
         "credential_nearby": near.rlike(CREDENTIAL_NAME).cast("double"),
         "prose_nearby": F.length(F.regexp_replace(near, "[^a-z ]", "")) / (F.length(near) + 1),
-    }).drop("n_common")
+    }).drop("common")
 
 
 def rule_labelled(found: DataFrame) -> DataFrame:
