@@ -105,3 +105,21 @@ def test_types_follow_the_files_and_only_new_ones_are_parsed(spark, scratch, mon
     named = table.files().where("_file like '%2.csv'").select("_file")
     assert table.recall(named) and not table.recall(named) and not table.load(folder)
     assert table.types()["rating"] == "bigint" and table.records().count() == 2
+
+
+def test_loads_one_after_another_may_change_a_columns_type(spark, scratch):
+    # made-up exports
+    silver, folder = unique_name("silver"), f"{scratch}/in/sellers"
+    os.makedirs(folder)
+
+    def load(name, text):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+        ingest_new_files(spark, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/seen", silver_db=silver)
+        now = catalog.read_table(spark, silver, "sellers")
+        return now.schema["rating"].dataType.simpleString(), sorted((tuple(r) for r in now.select("id", "rating").collect()), key=str)
+
+    assert load("1.csv", "id,rating\na,5\nb,\n") == ("bigint", [("a", 5), ("b", None)])
+    assert load("2.csv", "rating,id,more\n4.5,c,x\n") == ("double", [("a", 5.0), ("b", None), ("c", 4.5)])
+    assert load("3.csv", "id,rating\n") == ("double", [("a", 5.0), ("b", None), ("c", 4.5)])
+    assert load("4.csv", "id,rating\nd,good\nbroken\n") == ("string", [("a", "5"), ("b", None), ("c", "4.5"), ("d", "good")])
