@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+#: All white space of Unicode and the four separator controls, as Python's ``str.split`` takes it.
+WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
+
+
 @F.pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC of each value (nulls stay null)."""
@@ -26,7 +30,7 @@ def nfc(values: pd.Series) -> pd.Series:
 def fold_spacing(col: Column) -> Column:
     """Lower case, trim outer white space, collapse inner white-space runs to one space."""
     lowered = F.lower(col)
-    collapsed = F.regexp_replace(lowered, r"\s+", " ")
+    collapsed = F.regexp_replace(lowered, WHITE_SPACE, " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 

@@ -504,22 +504,26 @@ def late_arrivals_report(spark: SparkSession, source, late_days: int = 30) -> Da
 
 
 def sample_orders_by_status(spark: SparkSession, source, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Reproducible stratified sample of current orders: about ``fraction`` per status, at least one.
+    """Reproducible stratified sample of current orders: ``fraction`` of each status, rounded, and at least one.
 
-    Each order gets a uniform draw from a hash of its id and the seed, so the
-    sample does not depend on partitioning; the order with the smallest draw
-    of each status is always kept.  The per-status minimum is a map-side
-    combined aggregate, so the dominant status never lands in one task.
+    Each order draws a number from a hash of its id and the seed, and the orders
+    with the smallest draws are taken, so the sample does not depend on
+    partitioning.  Draws are counted in 65,536 ranges first: only orders of the
+    ranges that the sample reaches are ranked, range by range, so the dominant
+    status never lands in one task.
     """
     t = as_tables(spark, source)
     orders = clean.orders(t)
-    draw = (F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))).alias("_u")
-    scored = orders.select("*", draw)
-    least = scored.groupBy("order_status").agg(F.min("_u").alias("_least"))
-    # one row per status, of which the order system has eight
-    kept = scored.join(F.broadcast(least), "order_status", "left").where(
-        (F.col("_u") < F.lit(fraction)) | (F.col("_u") == F.col("_least"))
-    )
+    draw = F.xxhash64("order_id", F.lit(seed))
+    drawn = orders.withColumns({"_draw": draw, "_range": F.shiftright(draw, 48)})
+    in_status = Window.partitionBy("_status")
+    counts = drawn.groupBy(F.col("order_status").alias("_status"), F.col("_range").alias("_in")).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = F.greatest(F.lit(1), F.round(F.sum("_n").over(in_status) * fraction))
+    before = F.sum("_n").over(in_status.orderBy("_in")) - F.col("_n")
+    reached = counts.withColumn("_take", wanted - before).where("_take > 0")
+    same = F.col("order_status").eqNullSafe(F.col("_status")) & (F.col("_range") == F.col("_in"))
+    ranked = Window.partitionBy("order_status", "_range").orderBy("_draw", "order_id")
+    kept = drawn.join(reached, same).withColumn("_rank", F.row_number().over(ranked)).where("_rank <= _take")
     return kept.select(*orders.columns)
 
 

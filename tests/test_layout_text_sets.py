@@ -56,3 +56,9 @@ def test_frequent_sets_match_brute_force(spark):
 def test_support_threshold():
     assert itemsets.support_threshold(100) == 3
     assert itemsets.support_threshold(100_001) == math.ceil(0.0001 * 100_001)
+
+
+def test_all_white_space_folds_alike(spark):
+    labels = ["\u00a0São\u2003 Paulo\u3000", "a\x1fb\u0085", "\u2028 \t", "a\u200bb"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(labels)], "i int, c string")
+    assert [r[0] for r in df.orderBy("i").select(canonical_text("c")).collect()] == [canonical_text_py(v) for v in labels]

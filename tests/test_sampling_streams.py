@@ -26,6 +26,7 @@ def test_sample_is_stratified_reproducible_and_nonempty(spark):
     for status, n in (("delivered", 20000), ("canceled", 700), ("created", 3)):
         k = counts.get(status, 0)
         assert k >= 1 and abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+        assert k == max(1, round(0.01 * n))
 
 
 def test_item_stream_survives_restart_without_duplicates(spark, scratch):
