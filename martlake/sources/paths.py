@@ -25,6 +25,22 @@ def folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in names if n[0] not in "_.")
 
 
+def first_line(spark: SparkSession, path: str, suffix: str) -> str:
+    """The first line of one file at or below ``path`` whose name ends with ``suffix``; empty if there is none."""
+    store, located = _located(spark, path)
+    files = store.listFiles(located, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().endswith(suffix) and file.getName()[0] not in "_.":
+            java = spark.sparkContext._jvm.java.io
+            reader = java.BufferedReader(java.InputStreamReader(store.open(file), "UTF-8"))
+            try:
+                return reader.readLine() or ""
+            finally:
+                reader.close()
+    return ""
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created in this run."""
     store, located = _located(spark, path)
