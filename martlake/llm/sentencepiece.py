@@ -42,7 +42,7 @@ WORD = re.compile(" +[^ ]*")
 #: Characters outside the vocabulary are spelled in bytes, held here as private-use characters.
 BYTE, END = 0xF0000, 0xF0100
 #: Characters of text that are worked on together, unless one text alone has more.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
