@@ -9,7 +9,6 @@ results are merged.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from math import log
 
 import numpy as np
@@ -26,7 +25,8 @@ SHARD = 4096
 LINKS, GROUND_LINKS = 16, 32
 #: Nearest candidates that new links are chosen from, and nodes that a search keeps open.
 CANDIDATES, BEAM = 64, 96
-QUERY_BLOCK = 256
+#: Queries that meet a shard in one group on average, and those that search it together.
+QUERY_BLOCK, TOGETHER = 8192, 256
 #: Every so many ids, one is a query.
 QUERY_EVERY = 100
 
@@ -85,36 +85,53 @@ class Graph:
             free[best] = False
         return candidates[chosen]
 
-    def near(self, query: np.ndarray, beam: int) -> np.ndarray:
-        """Up to ``beam`` nodes around the query."""
+    def near(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """Up to ``beam`` nodes around each query, one row per query; free places hold -1.
 
-        def away(nodes: np.ndarray) -> np.ndarray:
-            gap = self.vectors[nodes] - query
-            return np.einsum("ij,ij->i", gap, gap)
+        All queries take their next step together.
+        """
 
-        at, distance = 0, away(np.array([0]))[0]
+        def away(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            gap = self.vectors[nodes] - queries[rows]
+            return np.einsum("...j,...j->...", gap, gap)
+
+        every = np.arange(len(queries))
+        at = np.zeros(len(queries), int)
+        distance = away(every, at)
         for table in self.links[:0:-1]:
-            while True:
-                to = away(table[at])
-                best = int(np.argmin(to))
-                if to[best] >= distance:
-                    break
-                at, distance = int(table[at][best]), to[best]
-        seen = np.zeros(len(self.vectors), bool)
-        seen[at] = True
-        todo, found = [(distance, at)], [(-distance, at)]
-        while todo:
-            distance, at = heapq.heappop(todo)
-            if len(found) >= beam and distance > -found[0][0]:
-                break
-            nodes = self.links[0][at]
-            nodes = np.unique(nodes[~seen[nodes]])
-            seen[nodes] = True
-            for d, node in zip(away(nodes).tolist(), nodes.tolist()):
-                if len(found) < beam or d < -found[0][0]:
-                    heapq.heappush(todo, (d, node))
-                    (heapq.heappush if len(found) < beam else heapq.heappushpop)(found, (-d, node))
-        return np.array([node for _, node in found])
+            moving = every
+            while len(moving):
+                nodes = table[at[moving]]
+                to = away(moving[:, None], nodes)
+                best = to.argmin(axis=1)
+                nodes, to = nodes[np.arange(len(best)), best], to[np.arange(len(best)), best]
+                nearer = to < distance[moving]
+                moving = moving[nearer]
+                at[moving], distance[moving] = nodes[nearer], to[nearer]
+        seen = np.zeros((len(queries), len(self.vectors)), bool)
+        seen[every, at] = True
+        found = np.full((len(queries), beam), -1)
+        gaps = np.full(found.shape, np.inf)
+        found[:, 0], gaps[:, 0] = at, distance
+        todo, live = gaps.copy(), every  # todo: the gaps of nodes whose links weren't followed yet
+        while True:
+            best = todo[live].argmin(axis=1)
+            going = todo[live, best] < np.inf
+            live, best = live[going], best[going]
+            if not len(live):
+                return found
+            todo[live, best] = np.inf
+            nodes = self.links[0][found[live, best]]
+            row, place = np.nonzero(~seen[live[:, None], nodes])
+            new, to = np.full(nodes.shape, -1), np.full(nodes.shape, np.inf)
+            new[row, place] = nodes[row, place]
+            to[row, place] = away(live[row], nodes[row, place])
+            seen[live[row], nodes[row, place]] = True
+            both = np.hstack([gaps[live], to])
+            kept = np.argpartition(both, beam - 1, axis=1)[:, :beam]
+            gaps[live] = np.take_along_axis(both, kept, axis=1)
+            found[live] = np.take_along_axis(np.hstack([found[live], new]), kept, axis=1)
+            todo[live] = np.take_along_axis(np.hstack([todo[live], to]), kept, axis=1)
 
 
 def _usable(vector: Column) -> Column:
@@ -162,31 +179,34 @@ def search_index(index: DataFrame, queries: DataFrame, shards: int, k: int = NEA
     ``queries`` has id, vector and width; ``k`` is ``NEAREST`` at most.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1)
-                one = {name: row[name][0].as_py() for name in ("width", "ids", "nodes", "vectors", "links")}
-                vectors = np.frombuffer(one["vectors"]).reshape(-1, one["width"])
-                links = [np.frombuffer(x, np.int32).reshape(len(vectors), -1) for x in one["links"]]
-                graph, ids, nodes = Graph(vectors, links), np.frombuffer(one["ids"], np.int64), np.frombuffer(one["nodes"], np.int32)
-                first = np.searchsorted(nodes, np.arange(len(vectors) + 1))
-                found: list[tuple[int, int, float]] = []
-                for query in row["queries"][0].as_py():
-                    point = np.array(query["vector"], np.float64)
-                    near = graph.near(point, BEAM)
-                    score = np.sqrt(((vectors[near] - point) ** 2).sum(axis=1))
-                    rows = [(s, int(x)) for s, n in zip(score.tolist(), near) for x in ids[first[n] : first[n + 1]] if x != query["id"]]
-                    found += [(query["id"], x, s) for s, x in heapq.nsmallest(k, rows)]
-                columns = zip(*found) if found else [[]] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+    def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        found: list[tuple[int, int, float]] = []
+        if len(shard) and len(asked):
+            one = {name: shard[name][0].as_py() for name in ("width", "ids", "nodes", "vectors", "links")}
+            vectors = np.frombuffer(one["vectors"]).reshape(-1, one["width"])
+            links = [np.frombuffer(x, np.int32).reshape(len(vectors), -1) for x in one["links"]]
+            graph, ids, nodes = Graph(vectors, links), np.frombuffer(one["ids"], np.int64), np.frombuffer(one["nodes"], np.int32)
+            first = np.searchsorted(nodes, np.arange(len(vectors) + 1))
+            points, names = _matrix(asked["vector"], one["width"]), asked["id"].to_pylist()
+            for start in range(0, len(points), TOGETHER):
+                for i, near in enumerate(graph.near(points[start : start + TOGETHER], BEAM), start):
+                    near = near[near >= 0]
+                    score = np.sqrt(((vectors[near] - points[i]) ** 2).sum(axis=1))
+                    rows = [(s, int(x)) for s, n in zip(score.tolist(), near) for x in ids[first[n] : first[n + 1]] if x != names[i]]
+                    found += [(names[i], x, s) for s, x in heapq.nsmallest(k, rows)]
+        columns = zip(*found) if found else [[]] * 3
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
 
     blocks = queries.count() // QUERY_BLOCK + 1
-    blocked = queries.groupBy("width", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    sent = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))
-    found = index.join(sent, ["width", "shard"]).select("width", "ids", "nodes", "vectors", "links", "queries")
+    place = ["width", "shard", "block"]
+    sent = queries.select("width", "id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), each(shards).alias("shard"))
+    # Shards and queries meet by a shuffle: all shards' queries together are far too many to broadcast.
+    met = index.withColumn("block", each(blocks)).groupBy(*place).cogroup(sent.groupBy(*place))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.mapInArrow(search, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(best))
+    ranked = met.applyInArrow(search, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
