@@ -32,7 +32,8 @@ def order_features(t: Tables) -> DataFrame:
         F.array_sort(F.collect_set("category")).alias("categories"),
     )
     cust = t.customers.select("customer_id", "customer_state", "customer_zip_code_prefix", "customer_unique_id")
-    orders = clean.orders(t).join(per_order, "order_id", "left").join(cust, "customer_id", "left")
+    columns = ("customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    orders = clean.orders(t, *columns).join(per_order, "order_id", "left").join(cust, "customer_id", "left")
     purchase = F.col("order_purchase_timestamp")
     return orders.select(
         "*",
@@ -42,5 +43,5 @@ def order_features(t: Tables) -> DataFrame:
         F.hour(purchase).cast("double").alias("purchase_hour"),
         F.coalesce(F.expr("try_cast(customer_zip_code_prefix as double)"), F.lit(-1.0)).alias("zip_number"),
         F.coalesce("customer_state", F.lit("?")).alias("state"),
-        F.coalesce(F.nullif(F.array_join("categories", "+"), F.lit("")), F.lit("?")).alias("order_categories"),
+        F.when(F.size("categories") > 0, F.col("categories")).otherwise(F.array(F.lit("?"))).alias("order_categories"),
     )

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +29,7 @@ from ..functions import time as T
 from ..operators import clean
 from ..operators.features import order_features
 from ..session import new_work_dir
+from ..sources.parquet import stored
 from ..sources.tables import as_tables
 from . import reports
 
@@ -48,19 +49,20 @@ _NUMERIC = [
     "purchase_weekday",
     "purchase_hour",
 ]
-_CATEGORICAL = ["state", "order_categories"]
 
 
-def _classifier_pipeline(label: str, numeric: list[str], categorical: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=numeric + [f"{c}_oh" for c in categorical], outputCol="features", handleInvalid="keep"
-    )
+def _classifier_pipeline(label: str, numeric: list[str]) -> Pipeline:
+    """Boosted trees on the numbers, the state and the categories of an order.
+
+    Each category is a feature of its own.  Combinations of categories grow
+    with the orders, and the trees hold every feature of every order.
+    """
+    indexer = StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=["state_ix"], outputCols=["state_oh"], handleInvalid="keep")
+    categories = CountVectorizer(inputCol="order_categories", outputCol="categories_oh", binary=True)
+    assembler = VectorAssembler(inputCols=[*numeric, "state_oh", "categories_oh"], outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4, seed=SEED)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, categories, assembler, gbt])
 
 
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -80,10 +82,11 @@ def delivered_orders_with_label(spark: SparkSession, source) -> DataFrame:
 def late_delivery_model(spark: SparkSession, source, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """p_late for delivered orders purchased on or after ``cutoff``, from a model trained before it."""
     data = delivered_orders_with_label(spark, source)
+    data = stored(data.select("order_id", "order_purchase_timestamp", "late", "state", "order_categories", *_NUMERIC), "delivered-orders")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = data.where(F.col("order_purchase_timestamp") < cut)
     score = data.where(F.col("order_purchase_timestamp") >= cut)
-    model = _classifier_pipeline("late", _NUMERIC, _CATEGORICAL).fit(train)
+    model = _classifier_pipeline("late", _NUMERIC).fit(train)
     path = new_work_dir(spark, "late-delivery-model")
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(score)
@@ -126,7 +129,7 @@ def repeat_purchase_model(spark: SparkSession, source, cutoff: str = TRAIN_CUTOF
     window_closed = T.fractional_days("order_purchase_timestamp", cut) >= REPEAT_WINDOW_DAYS
     train = data.where(window_closed)
     score = data.where(F.col("order_purchase_timestamp") >= cut)
-    model = _classifier_pipeline("repeat", _REPEAT_NUMERIC, _CATEGORICAL).fit(train)
+    model = _classifier_pipeline("repeat", _REPEAT_NUMERIC).fit(train)
     path = new_work_dir(spark, "repeat-purchase-model")
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(score)

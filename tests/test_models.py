@@ -1,9 +1,12 @@
 """Held-out quality of the predictive models and shape of the descriptive ones."""
 
+import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from martlake.plans import models
+from martlake.sources.tables import from_frames
 from tests.frames import data_dir
 
 
@@ -41,3 +44,30 @@ def test_anomaly_scores_every_payment(spark):
     pays = spark.read.parquet(f"{folder}/order_payments.parquet").distinct()
     assert scores.count() == pays.count()
     assert scores.where(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
+
+
+def test_combined_categories_add_no_features(spark):
+    # made-up orders, each with another combination of eight categories
+    orders = [("SP", [f"c{i}" for i in range(8) if k >> i & 1], float(k)) for k in range(1, 256)]
+    table = spark.createDataFrame(orders, "state string, order_categories array<string>, n_items double")
+    stages = models._classifier_pipeline("late", ["n_items"]).getStages()[:-1]
+    assert Pipeline(stages=stages).fit(table).transform(table).first()["features"].size <= 12
+
+
+@pytest.mark.parametrize("model", ["late_delivery_model"])
+def test_models_read_prepared_rows(spark, model):
+    # a made-up shop with an order every third day
+    day = lambda n: f"timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(cast({n} AS int))"
+    ids = spark.range(120)
+    shop = from_frames(
+        spark,
+        orders=ids.selectExpr("concat('o', id) AS order_id", "concat('c', id) AS customer_id", "'delivered' AS order_status", f"{day('3 * id')} AS order_purchase_timestamp",
+                              f"{day('3 * id + id % 9')} AS order_delivered_customer_date", f"{day('3 * id + 6')} AS order_estimated_delivery_date", f"{day('3 * id')} AS landed_at"),
+        customers=ids.selectExpr("concat('c', id) AS customer_id", "concat('p', id * id % 23) AS customer_unique_id", "'01000' AS customer_zip_code_prefix", "'x' AS customer_city", "'SP' AS customer_state"),
+        order_items=ids.selectExpr("concat('o', id) AS order_id", "1L AS order_item_id", "concat('x', id % 7) AS product_id", "'s' AS seller_id", "double(id) AS price", "1D AS freight_value"),
+        order_payments=ids.selectExpr("concat('o', id) AS order_id", "1L AS payment_sequential", "1L AS payment_installments", "double(id + 1) AS payment_value"),
+        products=spark.range(7).selectExpr("concat('x', id) AS product_id", "concat('c', id % 3) AS product_category_name"),
+    )
+    found = getattr(models, model)(spark, shop)
+    assert found.count() > 0
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
