@@ -10,7 +10,7 @@ from ..operators import clean
 from ..operators.sales import SALES_COLUMNS, build_sales
 from ..session import new_work_dir, unique_name
 from ..sources import catalog
-from ..sources.parquet import write_parquet
+from ..sources.parquet import stored, write_parquet
 from ..sources.tables import Tables, as_tables
 from ..sources.versions import VersionedTable
 from .changes import MONTH, gold_table, refresh_orders, with_month
@@ -131,24 +131,31 @@ def recommend(bought: DataFrame, popular: DataFrame, follows: DataFrame) -> Data
     The score is a product's popularity plus what the person's own products add to it.
     Someone with k products surely finds enough new ones among the k + 10 most
     popular, so nobody is paired with the whole catalogue.
+
+    Products travel to the people as one list per purchase and one per person, and
+    are told apart only there: everything about a person is shuffled once.
     """
-    owned = bought.groupBy("customer_unique_id").agg(F.count("*").alias("k"))
-    ahead = owned.select("customer_unique_id", F.explode(F.sequence(F.lit(1), (F.col("k") + RECOMMENDED).cast("int"))).alias("place"))
-    common = ahead.join(popular, "place").select("customer_unique_id", "product_id", F.lit(0.0).alias("lift"))
-    linked = bought.select("customer_unique_id", F.col("product_id").alias("after")).join(follows, "after").select("customer_unique_id", "product_id", "lift")
-    scored = common.union(linked).groupBy("customer_unique_id", "product_id").agg(F.sum("lift").alias("lift"))
-    new = scored.join(bought.select("customer_unique_id", "product_id"), ["customer_unique_id", "product_id"], "left_anti")
-    score = F.col("share") + F.col("lift")
-    ranked = new.join(popular, "product_id").select("customer_unique_id", "product_id", score.alias("score"))
-    rank = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id"))
-    return ranked.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= RECOMMENDED).select("customer_unique_id", "rank", "product_id", "score")
+    person = "customer_unique_id"
+    offer = F.struct("product_id", "share", "lift")
+    linked = follows.join(popular.select("product_id", "share"), "product_id").groupBy("after").agg(F.collect_list(offer).alias("next"))
+    own = F.struct(F.col("after").alias("product_id"), F.lit(None).cast("double").alias("share"), F.lit(0.0).alias("lift"))
+    by_purchase = bought.select(person, F.col("product_id").alias("after")).join(linked, "after", "left")
+    by_purchase = by_purchase.select(person, F.concat(F.array(own), F.coalesce("next", F.array().cast(linked.schema["next"].dataType))).alias("offers"))
+    owned = bought.groupBy(person).agg(F.count("*").alias("k"))
+    ahead = owned.select("k").distinct().select("k", F.explode(F.sequence(F.lit(1), (F.col("k") + RECOMMENDED).cast("int"))).alias("place"))
+    common = ahead.join(popular, "place").withColumn("lift", F.lit(0.0)).groupBy("k").agg(F.collect_list(offer).alias("offers"))
+    offers = by_purchase.union(owned.join(common, "k").select(person, "offers")).repartition(person).select(person, F.inline("offers"))
+    scored = offers.groupBy(person, "product_id").agg(F.sum("lift").alias("lift"), F.max("share").alias("share"), F.bool_or(F.col("share").isNull()).alias("has"))
+    new = scored.where(~F.col("has")).select(person, "product_id", (F.col("share") + F.col("lift")).alias("score"))
+    rank = F.row_number().over(Window.partitionBy(person).orderBy(F.desc("score"), "product_id"))
+    return new.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= RECOMMENDED).select(person, "rank", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, source, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
     """Ten products for everyone who bought before ``cutoff``, from a model that is saved as two tables."""
     t = as_tables(spark, source)
-    current = clean.orders(t).where(F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
-    bought = purchases(t.with_tables(orders=current)).checkpoint()
+    current = clean.orders(t, "customer_id", "order_purchase_timestamp").where(F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    bought = stored(purchases(t.with_tables(orders=current)), "purchases")
     database, root = catalog.ensure_database(spark, unique_name("model")), new_work_dir(spark, "recommendations")
     for name, rows in zip(("popular", "follows"), fit_recommendations(bought)):
         catalog.register_table(spark, database, name, write_parquet(rows, f"{root}/{name}"))

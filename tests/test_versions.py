@@ -94,3 +94,10 @@ def test_recommendations_for_people_who_bought_nearly_everything(spark):
     table = spark.createDataFrame(bought, "customer_unique_id string, product_id string, bought_at long").withColumn("bought_at", F.timestamp_seconds("bought_at"))
     found = people.recommend(table, *people.fit_recommendations(table)).groupBy("customer_unique_id").count()
     assert dict(found.collect()) == {"a": 3, "b": 10, "c": 10}
+
+
+def test_recommendations_are_not_shuffled_one_by_one(spark):
+    # made-up purchases
+    table = spark.range(60).selectExpr("concat('a', id % 9) AS customer_unique_id", "concat('p', id) AS product_id", "timestamp_seconds(id) AS bought_at")
+    plan = people.recommend(table, *people.fit_recommendations(table))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate inline")[0]
