@@ -141,7 +141,7 @@ def repeat_purchase_model(spark: SparkSession, source, cutoff: str = TRAIN_CUTOF
 def customer_segments_kmeans(spark: SparkSession, source, k: int = 4) -> DataFrame:
     """k-means segment of every person with delivered orders, on scaled RFM values."""
     rfm = reports.customer_rfm(spark, source).fillna(0.0, subset=["monetary"])
-    logged = rfm.select(
+    logged = stored(rfm, "people").select(
         "*",
         F.log1p("recency_days").alias("_r"),
         F.log1p("frequency").alias("_f"),
