@@ -125,6 +125,7 @@ _REPEAT_NUMERIC = _NUMERIC + ["paid", "max_installments", "n_payments", "prior_o
 def repeat_purchase_model(spark: SparkSession, source, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """p_repeat for purchases on or after ``cutoff``; trained on purchases whose window closed before it."""
     data = purchases_with_repeat_label(spark, source)
+    data = stored(data.select("order_id", "customer_unique_id", "order_purchase_timestamp", "repeat", "state", "order_categories", *_REPEAT_NUMERIC), "purchases")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     window_closed = T.fractional_days("order_purchase_timestamp", cut) >= REPEAT_WINDOW_DAYS
     train = data.where(window_closed)

@@ -54,7 +54,7 @@ def test_combined_categories_add_no_features(spark):
     assert Pipeline(stages=stages).fit(table).transform(table).first()["features"].size <= 12
 
 
-@pytest.mark.parametrize("model", ["late_delivery_model", "customer_segments_kmeans"])
+@pytest.mark.parametrize("model", ["late_delivery_model", "repeat_purchase_model", "customer_segments_kmeans"])
 def test_models_read_prepared_rows(spark, model):
     # a made-up shop with an order every third day
     day = lambda n: f"timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(cast({n} AS int))"
