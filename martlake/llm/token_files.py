@@ -17,8 +17,10 @@ import os
 import re
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,47 +38,80 @@ END_ID = 2
 SEQUENCE = 2048
 #: Sequences in one record batch of a file.
 BATCH_SEQUENCES = 256
-#: Words whose ids a worker remembers.
+#: Pieces whose ids a worker remembers; those of one more batch may join them.
 REMEMBERED = 400_000
-#: A space before white space or the end, where the tokenizer may not cut.
-NO_CUT = re.compile(r" (?=\s|$)")
-
-
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
-
-    Byte-level BPE always cuts before a single space that a visible character
-    follows, so the pieces between such places can be encoded on their own.
+#: Pieces that one call of the tokenizer's model gets as one text.
+JOINED = 100
+#: Pieces of a text that end where every tokenizer cuts: letters before an ASCII character that
+#: is neither letter nor apostrophe, punctuation before a space, or anything up to a single
+#: space that a visible character follows.
+PIECE = re.compile(
+    r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-&(-@\[-`{-\x7F]|\Z)"
+    r"| ?[.,;:!?]++(?= |\Z)"
+    r"|(?s:.)[^ ]*+(?: (?!\S)[^ ]*+)*+"
+)
+#: Pieces that can be encoded in a row, because only their first token has a space.
+IN_A_ROW = re.compile(r" [^\s][^ ]*")
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece, remembering the ids of pieces seen before.
+
+    Byte-level BPE never joins what stands on both sides of the places where
+    ``PIECE`` cuts, so the pieces can be encoded on their own.  Each piece has a
+    number; the ids of all pieces lie in one array.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.has_space[[i for token, i in vocabulary.items() if "Ġ" in token]] = True  # byte-level for a space
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.first, self.size = np.zeros(0, self.dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""
-        split = [self.pieces(t) for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*split))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in encoded)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        if NO_CUT.search(text):
-            return re.split(r"(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        if len(self.number) > REMEMBERED:
+            self._forget()
+        known, pieces = len(self.number), [PIECE.findall(t) for t in texts]
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
+        self._learn(list(islice(self.number, known, None)))
+        size = self.size[numbers]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = self.ids[np.arange(ends[-1]) + np.repeat(self.first[numbers] - ends[:-1], size)].tobytes()
+        bounds = ends[np.cumsum([0, *map(len, pieces)])] * self.dtype.itemsize
+        return [data[a:b] for a, b in pairwise(bounds.tolist())]
+
+    def _learn(self, pieces: list[str]) -> None:
+        in_a_row = np.array([IN_A_ROW.fullmatch(p) is not None for p in pieces], bool)
+        row = list(compress(pieces, in_a_row))
+        ids, _ = self._encode(["".join(row[i : i + JOINED]) for i in range(0, len(row), JOINED)])
+        row_size = np.diff(np.flatnonzero(self.has_space[ids]), append=len(ids))
+        if len(row_size) != len(row):  # an added token took the space before it
+            ids, row_size = self._encode(row)
+        other_ids, other_size = self._encode(list(compress(pieces, ~in_a_row)))
+        size, first = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        size[in_a_row], size[~in_a_row] = row_size, other_size
+        first[in_a_row] = len(self.ids) + np.cumsum(row_size) - row_size
+        first[~in_a_row] = len(self.ids) + len(ids) + np.cumsum(other_size) - other_size
+        self.ids = np.concatenate([self.ids, ids, other_ids])
+        self.first, self.size = np.concatenate([self.first, first]), np.concatenate([self.size, size])
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), self.dtype), np.array([len(x) for x in found], np.int64)
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    return PieceEncoder(tokenizer_file)
 
 
 def schema(dtype: np.dtype, sequence: int) -> pa.Schema:
@@ -127,7 +162,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, writer, at = word_encoder(tokenizer_file), TaskContext.get().partitionId(), None, 0
+        encoder, part, writer, at = piece_encoder(tokenizer_file), TaskContext.get().partitionId(), None, 0
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             if writer is None and len(batch):

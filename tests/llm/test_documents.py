@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from martlake.llm import decontaminate, personal_data, repeats, simhash, suffixes, token_files
 from tests.llm.odd import ROWS, odd_docs
@@ -173,6 +173,24 @@ def test_token_files_round_trip(spark, documents, scratch):
     assert token_files.write_tokens(odd_docs(spark), f"file://{scratch}/odd", path).count() == len(ROWS)
 
 
+def test_token_pieces_are_shared_and_exact(monkeypatch, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    tokenizer.add_special_tokens([AddedToken("<mark>", lstrip=True, normalized=False)])
+    tokenizer.save(str(tmp_path / "marked.json"))
+    encoder = token_files.PieceEncoder(str(tmp_path / "marked.json"))
+    encoder.encode([f"a fox{end} a" for end in ("", ",", ".", "!", "\n", " -", ")", " <mark>")])
+    assert [p for p in encoder.number if "fox" in p] == [" fox"]
+
+    rng = np.random.default_rng(5)
+    parts = ["a", "don", "'", "t", "'re", "é", "×", "α", "Ж", "日", "\u0301", "1", "½", "_", "-", ",", ".", "?", "(", *[" "] * 6, "  "]
+    parts += ["\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "<|endoftext|>", "<", "|", "[", "\x00", "😀", "ɏ", "ɐ", "the"]
+    texts = ["", "a <mark> b", *("".join(rng.choice(parts, n)) for n in rng.integers(0, 14, 5000))]
+    monkeypatch.setattr(token_files, "REMEMBERED", 1000)
+    found = [ids for i in range(0, len(texts), 500) for ids in encoder.encode(texts[i : i + 500])]
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
