@@ -43,15 +43,16 @@ REMEMBERED = 400_000
 #: Pieces that one call of the tokenizer's model gets as one text.
 JOINED = 100
 #: Pieces of a text that end where every tokenizer cuts: letters before an ASCII character that
-#: is neither letter nor apostrophe, punctuation before a space, or anything up to a single
-#: space that a visible character follows.
+#: is neither letter nor apostrophe, punctuation before a space, one line end before a letter, or
+#: anything up to a single space that a visible character follows.
 PIECE = re.compile(
-    r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-&(-@\[-`{-\x7F]|\Z)"
+    r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-&(-@\[-`{-\x7F]|\Z)"
     r"| ?[.,;:!?]++(?= |\Z)"
+    r"|(?: ?[.,;:!?]++)?\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])"
     r"|(?s:.)[^ ]*+(?: (?!\S)[^ ]*+)*+"
 )
-#: Pieces that can be encoded in a row, because only their first token has a space.
-IN_A_ROW = re.compile(r" [^\s][^ ]*")
+#: Pieces that can be encoded in a row as they are, or with a line end before each.
+SPACED, BARE = re.compile(r" \S+"), re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class PieceEncoder:
@@ -67,13 +68,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.has_space[[i for token, i in vocabulary.items() if "Ġ" in token]] = True  # byte-level for a space
-        self._forget()
-
-    def _forget(self) -> None:
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if "Ġ" in token or "Ċ" in token]] = True  # space, line end
         self.number: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids, self.first, self.size = np.zeros(0, self.dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.first, self.size, self.batches = np.zeros(0, self.dtype), *np.zeros((3, 0), np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""
@@ -82,26 +80,46 @@ class PieceEncoder:
         known, pieces = len(self.number), [PIECE.findall(t) for t in texts]
         numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
         self._learn(list(islice(self.number, known, None)))
-        size = self.size[numbers]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        data = self.ids[np.arange(ends[-1]) + np.repeat(self.first[numbers] - ends[:-1], size)].tobytes()
+        self.batches += np.bincount(numbers, minlength=len(self.number)) > 0
+        data = self._ids_of(numbers).tobytes()
+        ends = np.concatenate([[0], np.cumsum(self.size[numbers])])
         bounds = ends[np.cumsum([0, *map(len, pieces)])] * self.dtype.itemsize
         return [data[a:b] for a, b in pairwise(bounds.tolist())]
 
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        size = self.size[numbers]
+        return self.ids[np.arange(size.sum()) + np.repeat(self.first[numbers] - np.cumsum(size) + size, size)]
+
+    def _forget(self) -> None:
+        """Keep the pieces that came in several batches, unless they are too many."""
+        keep = self.batches > 1
+        keep &= keep.sum() <= REMEMBERED // 2
+        pieces = list(compress(self.number, keep))
+        self.number = defaultdict(count(len(pieces)).__next__, zip(pieces, count()))
+        self.ids, self.size = self._ids_of(np.flatnonzero(keep)), self.size[keep]
+        self.first, self.batches = np.cumsum(self.size) - self.size, np.zeros(len(pieces), np.int64)
+
     def _learn(self, pieces: list[str]) -> None:
-        in_a_row = np.array([IN_A_ROW.fullmatch(p) is not None for p in pieces], bool)
-        row = list(compress(pieces, in_a_row))
-        ids, _ = self._encode(["".join(row[i : i + JOINED]) for i in range(0, len(row), JOINED)])
-        row_size = np.diff(np.flatnonzero(self.has_space[ids]), append=len(ids))
-        if len(row_size) != len(row):  # an added token took the space before it
-            ids, row_size = self._encode(row)
-        other_ids, other_size = self._encode(list(compress(pieces, ~in_a_row)))
-        size, first = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-        size[in_a_row], size[~in_a_row] = row_size, other_size
-        first[in_a_row] = len(self.ids) + np.cumsum(row_size) - row_size
-        first[~in_a_row] = len(self.ids) + len(ids) + np.cumsum(other_size) - other_size
-        self.ids = np.concatenate([self.ids, ids, other_ids])
-        self.first, self.size = np.concatenate([self.first, first]), np.concatenate([self.size, size])
+        spaced, bare, other = [], [], []
+        for n, piece in enumerate(pieces):
+            (spaced if SPACED.fullmatch(piece) else bare if BARE.fullmatch(piece) else other).append(n)
+        texts = [[pieces[n] for n in group] for group in (spaced, bare, other)]
+        found = [self._encode_row(texts[0], ""), self._encode_row(texts[1], "\n"), self._encode(texts[2])]
+        ids, size = (np.concatenate(x) for x in zip(*found))
+        place = np.argsort(np.array(spaced + bare + other, np.int64))
+        self.first = np.concatenate([self.first, (len(self.ids) + np.cumsum(size) - size)[place]])
+        self.ids, self.size = np.concatenate([self.ids, ids]), np.concatenate([self.size, size[place]])
+        self.batches = np.concatenate([self.batches, np.zeros(len(size), np.int64)])
+
+    def _encode_row(self, pieces: list[str], before: str) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, with many pieces in one text and ``before`` in front of each."""
+        rows = [before + before.join(pieces[i : i + JOINED]) for i in range(0, len(pieces), JOINED)]
+        ids, _ = self._encode(rows)
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(pieces):  # an added token took the space before it
+            return self._encode(pieces)
+        size = np.diff(starts, append=len(ids)) - len(before)
+        return np.delete(ids, starts) if before else ids, size
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
